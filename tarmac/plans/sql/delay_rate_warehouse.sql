@@ -1,0 +1,4 @@
+SELECT airlines.AIRLINE AS airline, c.delayed, c.flights, c.delayed / c.flights AS delay_fraction
+FROM (SELECT AIRLINE, count(*) FILTER (WHERE (COALESCE(DEPARTURE_DELAY, 0) > 0 OR COALESCE(ARRIVAL_DELAY, 0) > 0)) AS delayed, count(*) AS flights
+      FROM flights GROUP BY AIRLINE) c
+JOIN airlines ON airlines.IATA_CODE = c.AIRLINE
