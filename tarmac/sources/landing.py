@@ -63,8 +63,25 @@ def _unquote(v: Column) -> Column:
     return F.when(quoted, F.substring(v, F.lit(2), F.length(v) - 2)).otherwise(v)
 
 
+def spread(lines: DataFrame) -> DataFrame:
+    """Hash-spread the lines over the cluster when the scan yields fewer partitions than cores.
+
+    Parsing is CPU work per line; an input read as one or two splits would
+    otherwise parse in one or two tasks.  Large inputs already arrive in many
+    splits and are left alone, so no shuffle is added at scale.  The spread
+    hashes (file_name, line_no), so a retried task sees the same rows.
+    """
+    target = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() >= target:
+        return lines
+    return lines.repartition(target, "file_name", "line_no")
+
+
 def parse_headers(lines: DataFrame) -> DataFrame:
-    """One row per header line: file_name, header_ok, n_fields and one ``pos_<col>`` per column."""
+    """One row per header line: file_name, header_ok, n_fields and one ``pos_<col>`` per column.
+
+    ``pos_<col>`` is the column's 1-based position in the header, NULL when absent.
+    """
     names = _split(_strip_cr(F.col("line")))
     h = lines.where(F.col("line_no") == 1).select("file_name", names.alias("names"))
     required = F.array(*[F.lit(c) for c in DELIVERED_COLUMNS])
@@ -74,7 +91,8 @@ def parse_headers(lines: DataFrame) -> DataFrame:
         "file_name",
         ok.alias("header_ok"),
         F.size("names").alias("n_fields"),
-        *[F.array_position("names", c).cast("int").alias(f"pos_{c}") for c in DELIVERED_COLUMNS])
+        *[F.nullif(F.array_position("names", c), F.lit(0)).cast("int").alias(f"pos_{c}")
+          for c in DELIVERED_COLUMNS])
 
 
 @dataclass
@@ -124,15 +142,25 @@ def parse_deliveries(lines: DataFrame,
     if n_files <= broadcast_max_files:
         headers = F.broadcast(headers)
 
-    text = _strip_cr(F.col("line"))
-    body = lines.select("file_name", "line_no", text.alias("text"))
+    body = spread(lines).select("file_name", "line_no", _strip_cr(F.col("line")).alias("text"))
     j = body.join(headers, "file_name", "left")
 
-    fields = _split(F.col("text"))
-    raw = {c: _unquote(F.try_element_at(fields, F.col(f"pos_{c}"))) for c in DELIVERED_COLUMNS}
+    # Each step is its own projection so no expression is evaluated twice.
+    split_rows = j.select("file_name", "line_no", "text", "header_ok", "n_fields",
+                          *[f"pos_{c}" for c in DELIVERED_COLUMNS],
+                          _split(F.col("text")).alias("fields"))
+    picked = split_rows.select(
+        "file_name", "line_no", "text", "header_ok", "n_fields",
+        F.size("fields").alias("n_found"),
+        *[F.try_element_at("fields", F.col(f"pos_{c}")).alias(f"_el_{c}")
+          for c in DELIVERED_COLUMNS])
+    unquoted = picked.select(
+        "file_name", "line_no", "text", "header_ok", "n_fields", "n_found",
+        *[_unquote(F.col(f"_el_{c}")).alias(f"_raw_{c}") for c in DELIVERED_COLUMNS])
+
     bad_number = F.lit(False)
     for c in INT_COLUMNS:
-        v = raw[c]
+        v = F.col(f"_raw_{c}")
         wrong = (v != "") & (~v.rlike(r"^-?[0-9]+\z") | v.try_cast("int").isNull())
         bad_number = bad_number | F.coalesce(wrong, F.lit(False))
 
@@ -140,12 +168,12 @@ def parse_deliveries(lines: DataFrame,
     outcome = (F.when(F.col("line_no") == 1, F.lit(HEADER_LINE))
                .when(F.col("text") == "", F.lit(EMPTY_LINE))
                .when(~header_ok, F.lit(HEADER))
-               .when(F.size(fields) != F.col("n_fields"), F.lit(FIELDS))
+               .when(F.col("n_found") != F.col("n_fields"), F.lit(FIELDS))
                .when(bad_number, F.lit(NUMBER))
                .otherwise(F.lit(ACCEPTED)))
-    staged = j.select("file_name", "line_no", header_ok.alias("header_ok"),
-                      outcome.alias("outcome"),
-                      *[raw[c].alias(f"_raw_{c}") for c in DELIVERED_COLUMNS])
+    staged = unquoted.select("file_name", "line_no", header_ok.alias("header_ok"),
+                             outcome.alias("outcome"),
+                             *[f"_raw_{c}" for c in DELIVERED_COLUMNS])
 
     typed = []
     for c in DELIVERED_COLUMNS:
