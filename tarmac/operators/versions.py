@@ -89,7 +89,8 @@ class LatestTable:
             staged = next((r["stage"] for r in mine if r["state"] == "staged"), None)
         if staged is None:
             staged = self._stage(batch, batch_id)
-        (self.spark.read.parquet(staged).write.mode("overwrite")
+        (self.spark.read.parquet(staged).hint("rebalance", *self.partition_by)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*self.partition_by).parquet(self.current_path))
         self._record(batch_id, staged, "published")
@@ -105,6 +106,7 @@ class LatestTable:
             versions = old.unionByName(batch)
         merged = latest_by_identity(versions, self.identity, self.order)
         stage = f"{self.root}/_staged/batch-{batch_id:010d}-{uuid.uuid4().hex[:8]}"
-        merged.write.mode("errorifexists").partitionBy(*self.partition_by).parquet(stage)
+        (merged.hint("rebalance", *self.partition_by).write.mode("errorifexists")
+            .partitionBy(*self.partition_by).parquet(stage))
         self._record(batch_id, stage, "staged")
         return stage

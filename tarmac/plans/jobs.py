@@ -21,6 +21,7 @@ Partitioned flights
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -101,16 +102,26 @@ def dashboard_outputs(flights: DataFrame, airlines: Dimension, airports: Dimensi
 
 def dashboard_job(spark: SparkSession, flights: DataFrame, airlines: Dimension,
                   airports: Dimension, out_root: str, choices: DashboardChoices,
-                  airline_view: str, airport_view: str, database: str = "dashboard") -> DataFrame:
-    """Run the whole dashboard and store every output; returns (output, rows)."""
+                  airline_view: str, airport_view: str, database: str = "dashboard",
+                  parallel_writes: int = 8) -> DataFrame:
+    """Run the whole dashboard and store every output; returns (output, rows).
+
+    The six reports are materialised first (concurrently), then the outputs
+    are stored concurrently as separate Spark jobs, ``parallel_writes`` at a
+    time; each is counted back from storage.
+    """
     outputs = dashboard_outputs(flights, airlines, airports, choices, airline_view, airport_view)
-    for df in outputs.reports.values():
-        df.count()
-    counts = []
+    with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
+        list(pool.map(lambda df: df.count(), outputs.reports.values()))
+
+    def store(item):
+        name, df = item
+        path = store_table(spark, df, database, name, out_root)
+        return name, spark.read.parquet(path).count()
+
     try:
-        for name, df in outputs.all().items():
-            path = store_table(spark, df, database, name, out_root)
-            counts.append((name, spark.read.parquet(path).count()))
+        with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
+            counts = list(pool.map(store, outputs.all().items()))
     finally:
         for df in outputs.reports.values():
             df.unpersist()
@@ -143,34 +154,35 @@ def warehouse_reports(flights: DataFrame, airlines: Dimension,
 
 
 def warehouse_job(spark: SparkSession, source_database: str, target_database: str,
-                  out_root: str) -> DataFrame:
+                  out_root: str, parallel_writes: int = 6) -> DataFrame:
     """Compute the warehouse reports from catalog tables, store them by name, read them back.
 
     Inputs are the catalog tables ``flights``, ``airlines`` and ``airports``
     of ``source_database``.  Returns (table_name, rows) counted from the
-    stored tables.
+    stored tables.  The six tables are stored concurrently as separate jobs.
     """
     flights = spark.table(f"{source_database}.flights")
     airlines = Dimension(spark.table(f"{source_database}.airlines"), "IATA_CODE", "AIRLINE")
     airports = Dimension(spark.table(f"{source_database}.airports"), "IATA_CODE", "AIRPORT")
-    counts = []
-    for table, df in warehouse_reports(flights, airlines, airports).items():
+    def store(item):
+        table, df = item
         store_table(spark, df, target_database, table, out_root)
-        counts.append((table, spark.table(f"{target_database}.{table}").count()))
+        return table, spark.table(f"{target_database}.{table}").count()
+
+    with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
+        counts = list(pool.map(store, warehouse_reports(flights, airlines, airports).items()))
     return spark.createDataFrame(counts, "table_name string, rows bigint")
 
 
-def write_flights_partitioned(flights: DataFrame, root: str, files_per_partition: int = 4
-                              ) -> tuple[int, str]:
+def write_flights_partitioned(flights: DataFrame, root: str) -> tuple[int, str]:
     """Store flights partitioned by YEAR and MONTH as a new complete version under ``root``.
 
-    Rows are spread over ``files_per_partition`` tasks per month by a hash of
-    the whole row (deterministic, so a retried task rewrites the same rows),
-    which keeps one busy month from landing in a single task.
+    The rows are rebalanced on (YEAR, MONTH) before the write, so each month
+    is written by few tasks (few files per folder) while adaptive execution
+    splits a month that is much larger than the others over several tasks.
     """
     spark = flights.sparkSession
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in FLIGHT_COLUMNS]), F.lit(files_per_partition))
-    spread = flights.select(*FLIGHT_COLUMNS).repartition("YEAR", "MONTH", salt)
+    spread = flights.select(*FLIGHT_COLUMNS).hint("rebalance", "YEAR", "MONTH")
     return VersionedTable(spark, root).commit(spread, partition_by=["YEAR", "MONTH"])
 
 

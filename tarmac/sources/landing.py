@@ -23,8 +23,10 @@ Plan
     ``file_name``: a broadcast join when the number of files is within
     ``broadcast_max_files`` (checked by a count), else a shuffle join that
     adaptive execution may split when one file is very large.  Every other
-    step is a column expression, so parsing runs in generated code with no
-    Python per line.
+    step is a built-in column or array expression run in the JVM, with no
+    Python per line; per-field work (unquoting, the integer check) is a single
+    array function over all fields, which keeps the stage's generated code
+    small enough to be JIT-compiled.
 """
 
 from __future__ import annotations
@@ -135,7 +137,7 @@ def parse_deliveries(lines: DataFrame,
     Every input line yields one row of ``parsed``: file_name, line_no,
     header_ok, outcome (accepted, header, fields, number, or header_line /
     empty for lines that are not records) and the 22 delivered columns,
-    typed, NULL unless accepted.
+    typed.  The typed values are meaningful only for accepted records.
     """
     headers = parse_headers(lines)
     n_files = headers.select("file_name").limit(broadcast_max_files + 1).count()
@@ -145,24 +147,23 @@ def parse_deliveries(lines: DataFrame,
     body = spread(lines).select("file_name", "line_no", _strip_cr(F.col("line")).alias("text"))
     j = body.join(headers, "file_name", "left")
 
-    # Each step is its own projection so no expression is evaluated twice.
+    # Each step is its own projection so no expression is evaluated twice, and the
+    # per-field work (unquoting, the integer check) is one array function each, which
+    # keeps the generated code of the stage small enough for the JIT compiler.
     split_rows = j.select("file_name", "line_no", "text", "header_ok", "n_fields",
                           *[f"pos_{c}" for c in DELIVERED_COLUMNS],
-                          _split(F.col("text")).alias("fields"))
-    picked = split_rows.select(
+                          F.transform(_split(F.col("text")), _unquote).alias("fields"))
+    unquoted = split_rows.select(
         "file_name", "line_no", "text", "header_ok", "n_fields",
         F.size("fields").alias("n_found"),
-        *[F.try_element_at("fields", F.col(f"pos_{c}")).alias(f"_el_{c}")
+        *[F.try_element_at("fields", F.col(f"pos_{c}")).alias(f"_raw_{c}")
           for c in DELIVERED_COLUMNS])
-    unquoted = picked.select(
-        "file_name", "line_no", "text", "header_ok", "n_fields", "n_found",
-        *[_unquote(F.col(f"_el_{c}")).alias(f"_raw_{c}") for c in DELIVERED_COLUMNS])
 
-    bad_number = F.lit(False)
-    for c in INT_COLUMNS:
-        v = F.col(f"_raw_{c}")
-        wrong = (v != "") & (~v.rlike(r"^-?[0-9]+\z") | v.try_cast("int").isNull())
-        bad_number = bad_number | F.coalesce(wrong, F.lit(False))
+    def bad_int(v: Column) -> Column:
+        return (v != "") & (~v.rlike(r"^-?[0-9]+\z") | v.try_cast("int").isNull())
+
+    bad_number = F.coalesce(
+        F.exists(F.array(*[F.col(f"_raw_{c}") for c in INT_COLUMNS]), bad_int), F.lit(False))
 
     header_ok = F.coalesce(F.col("header_ok"), F.lit(False))
     outcome = (F.when(F.col("line_no") == 1, F.lit(HEADER_LINE))
@@ -179,7 +180,6 @@ def parse_deliveries(lines: DataFrame,
     for c in DELIVERED_COLUMNS:
         v = F.col(f"_raw_{c}")
         value = v if c in TEXT_COLUMNS else v.try_cast("int")
-        keep = (F.col("outcome") == ACCEPTED) & (v != "")
-        typed.append(F.when(keep, value).cast(delivered_type(c)).alias(c))
+        typed.append(F.when(v != "", value).cast(delivered_type(c)).alias(c))
     parsed = staged.select("file_name", "line_no", "header_ok", "outcome", *typed)
     return Landing(parsed)
