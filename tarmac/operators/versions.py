@@ -71,10 +71,14 @@ class LatestTable:
                                          "batch_id long, stage string, state string")
         row.coalesce(1).write.mode("append").parquet(self._log_path)
 
-    def read(self) -> DataFrame | None:
-        """The current table, or None before the first merge."""
+    def read(self, schema=None) -> DataFrame | None:
+        """The current table, or None before the first merge.
+
+        Passing the table's ``schema`` skips reading file footers to infer it.
+        """
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         try:
-            return self.spark.read.parquet(self.current_path)
+            return reader.parquet(self.current_path)
         except AnalysisException:
             return None
 
@@ -89,7 +93,8 @@ class LatestTable:
             staged = next((r["stage"] for r in mine if r["state"] == "staged"), None)
         if staged is None:
             staged = self._stage(batch, batch_id)
-        (self.spark.read.parquet(staged).hint("rebalance", *self.partition_by)
+        (self.spark.read.schema(batch.schema).parquet(staged)
+            .hint("rebalance", *self.partition_by)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*self.partition_by).parquet(self.current_path))
@@ -98,7 +103,7 @@ class LatestTable:
 
     def _stage(self, batch: DataFrame, batch_id: int) -> str:
         cols = batch.columns
-        current = self.read()
+        current = self.read(batch.schema)
         versions = batch
         if current is not None:
             touched = batch.select(*self.partition_by).distinct()

@@ -12,7 +12,7 @@ identical in both profiles.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions.expressions import (
@@ -199,3 +199,50 @@ def unique_routes_approx(flights: DataFrame, lg_config_k: int = 14) -> DataFrame
     """Estimated distinct directed routes per airline code (HyperLogLog sketch, no labels)."""
     return approx_tuple_count(flights, ["AIRLINE"], ["ORIGIN_AIRPORT", "DESTINATION_AIRPORT"],
                               "unique_routes", lg_config_k).withColumnRenamed("AIRLINE", "airline")
+
+
+def cancellation_rate_by_airline(flights: DataFrame, airlines: Dimension) -> DataFrame:
+    """Cancelled flights (CANCELLED = 1), all flights and the cancelled share per airline code.
+
+    Dashboard labels: unknown codes are kept, each as its own default-labelled row.
+    """
+    counts = flights.groupBy("AIRLINE").agg(
+        F.count_if(F.col("CANCELLED") == 1).alias("cancelled"), F.count(F.lit(1)).alias("flights"))
+    labelled = label_with_default(counts, "AIRLINE", airlines, "airline")
+    return labelled.select("airline", "cancelled", "flights",
+                           safe_ratio("cancelled", "flights").alias("cancel_fraction"))
+
+
+def busiest_routes(flights: DataFrame, airlines: Dimension, top: int = 5) -> DataFrame:
+    """The ``top`` directed routes of each airline code by flights flown.
+
+    Ties are broken by origin, then destination (ascending, NULL first), so
+    the ranking is deterministic.  Routes are counted first; the ranking
+    window then runs over one row per (airline, route), so its partitions are
+    bounded by the route network, not by the number of flights.
+    """
+    counts = grouped_count(flights, ["AIRLINE", "ORIGIN_AIRPORT", "DESTINATION_AIRPORT"])
+    order = Window.partitionBy("AIRLINE").orderBy(
+        F.desc("flights"), F.asc_nulls_first("ORIGIN_AIRPORT"),
+        F.asc_nulls_first("DESTINATION_AIRPORT"))
+    ranked = counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    labelled = label_with_default(ranked, "AIRLINE", airlines, "airline")
+    return labelled.select("airline", F.col("ORIGIN_AIRPORT").alias("origin_airport"),
+                           F.col("DESTINATION_AIRPORT").alias("destination_airport"), "flights",
+                           F.col("rank").cast("int").alias("rank"))
+
+
+def landing_lag_by_file(flights: DataFrame, late_after_days: int = 20) -> DataFrame:
+    """Per delivered source file: records, records landing late, and the longest lag in days.
+
+    The lag is the number of UTC calendar days from the flight date to the
+    landing date (``LOADED_AT``); a record is late when the lag exceeds
+    ``late_after_days``.
+    """
+    flown = F.unix_date(F.make_date("YEAR", "MONTH", "DAY"))
+    landed = F.floor(F.unix_micros("LOADED_AT") / F.lit(86_400_000_000)).cast("int")
+    lag = (landed - flown).alias("lag")
+    return flights.select("SOURCE_FILE", lag).groupBy(F.col("SOURCE_FILE").alias("source_file")).agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(F.col("lag") > late_after_days).alias("late_records"),
+        F.max("lag").alias("max_lag_days"))

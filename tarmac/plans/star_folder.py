@@ -166,6 +166,20 @@ def unique_routes_approx(spark: SparkSession, folder: str) -> DataFrame:
     return reports.unique_routes_approx(StarFolder(spark, folder).flights())
 
 
+def cancellation_rate_by_airline(spark: SparkSession, folder: str) -> DataFrame:
+    s = StarFolder(spark, folder)
+    return reports.cancellation_rate_by_airline(s.flights(), s.airlines())
+
+
+def busiest_routes(spark: SparkSession, folder: str) -> DataFrame:
+    s = StarFolder(spark, folder)
+    return reports.busiest_routes(s.flights(), s.airlines())
+
+
+def landing_lag_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.landing_lag_by_file(StarFolder(spark, folder).flights())
+
+
 # Audits and row-level outputs.
 
 def unmatched_codes(spark: SparkSession, folder: str) -> DataFrame:
