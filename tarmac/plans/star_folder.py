@@ -21,7 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.operators.incremental import DailyCountsTable, utc_day_number
+from tarmac.operators.incremental import DailyCountsTable, landed_between, utc_day_number
 from tarmac.operators.lookups import Dimension
 from tarmac.plans import audits, jobs, reports, views
 from tarmac.plans.profiles import DASHBOARD, WAREHOUSE
@@ -328,15 +328,21 @@ def flights_partitioned_write(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.partition_row_counts(spark, path)
 
 
-def flights_latest_version(spark: SparkSession, folder: str, batches_by: str = "year") -> DataFrame:
-    """Merge the flights into a current table, one landing year per batch, in landing order."""
+def flights_latest_version(spark: SparkSession, folder: str, days_per_batch: int = 366
+                           ) -> DataFrame:
+    """Merge the flights into a current table in landing order, ``days_per_batch`` landing days a batch."""
     flights = StarFolder(spark, folder).flights()
     table = records.latest_table(spark, new_run_dir(spark, "flights_latest"))
-    landed = F.year(F.col("LOADED_AT")) if batches_by == "year" else F.lit(0)
-    years = [r[0] for r in flights.select(landed.alias("y")).distinct().orderBy("y").collect()]
-    for i, y in enumerate(years):
-        table.merge(flights.where(landed == F.lit(y)), i)
-    return table.read().select(*FLIGHT_COLUMNS)
+    span = flights.agg(F.min(utc_day_number("LOADED_AT")), F.max(utc_day_number("LOADED_AT"))).first()
+    if span[0] is not None:
+        starts = range(span[0], span[1] + 1, days_per_batch)
+        for i, first in enumerate(starts):
+            batch = flights.where(landed_between("LOADED_AT", first, first + days_per_batch - 1))
+            table.merge(batch, i)
+    current = table.read(flights.schema)
+    if current is None:
+        return spark.createDataFrame([], flights.schema)
+    return current.select(*FLIGHT_COLUMNS)
 
 
 def monthly_flights_merge(spark: SparkSession, folder: str, days_per_step: int = 366) -> DataFrame:
@@ -344,7 +350,7 @@ def monthly_flights_merge(spark: SparkSession, folder: str, days_per_step: int =
     flights = StarFolder(spark, folder).flights()
     table = DailyCountsTable(spark, new_run_dir(spark, "monthly_merge"),
                              keys=["year", "month", "airline", "origin_airport"],
-                             day_of=utc_day_number("LOADED_AT"))
+                             landed_at="LOADED_AT")
     keyed = flights.select(F.col("YEAR").alias("year"), F.col("MONTH").alias("month"),
                            F.col("AIRLINE").alias("airline"),
                            F.col("ORIGIN_AIRPORT").alias("origin_airport"), "LOADED_AT")

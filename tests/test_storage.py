@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, duck, folder
-from tarmac.operators.incremental import DailyCountsTable, utc_day_number
+from tarmac.operators.incremental import DailyCountsTable, landed_between, utc_day_number
 from tarmac.operators.versions import LatestTable, latest_by_identity
 from tarmac.plans import jobs, star_folder
 from tarmac.plans.star_folder import StarFolder
@@ -135,20 +135,27 @@ def test_daily_counts_add_each_day_once_and_resume(spark, scratch_dir):
         F.col("YEAR").alias("year"), F.col("AIRLINE").alias("airline"), "LOADED_AT")
     days = sorted(r[0] for r in flights.select(utc_day_number("LOADED_AT")).distinct().collect())
     table = DailyCountsTable(spark, f"{scratch_dir}/m", keys=["year", "airline"],
-                             day_of=utc_day_number("LOADED_AT"))
+                             landed_at="LOADED_AT")
     middle = days[len(days) // 2]
     assert table.add_days(flights, through_day=middle) == middle
     # Processing the same days again adds nothing.
     assert table.add_days(flights, through_day=middle) == middle
     # A new table object on the same folder resumes after the stored days.
     resumed = DailyCountsTable(spark, f"{scratch_dir}/m", keys=["year", "airline"],
-                               day_of=utc_day_number("LOADED_AT"))
+                               landed_at="LOADED_AT")
     assert resumed.last_day() == middle
     assert resumed.add_days(flights) == days[-1]
     expected = flights.groupBy("year", "airline").agg(F.count(F.lit(1)).alias("flights"))
     assert rows(resumed.read()) == rows(expected)
 
 
+def test_landing_day_range_reaches_the_scan(spark):
+    flights = StarFolder(spark, folder("sf0.01")).flights()
+    plan = flights.where(landed_between("LOADED_AT", 16500, 16600))._jdf.queryExecution() \
+                  .executedPlan().toString()
+    assert "GreaterThanOrEqual(LOADED_AT" in plan and "LessThan(LOADED_AT" in plan
+
+
 def test_utc_day_ignores_session_time_zone(spark):
     df = spark.createDataFrame([(datetime(2015, 1, 1, 23, 30),)], "t timestamp")
     spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
