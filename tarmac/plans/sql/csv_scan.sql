@@ -1,0 +1 @@
+SELECT IATA_CODE, AIRPORT FROM airports

@@ -98,6 +98,7 @@ def assert_same_rows(spark_df, expected: pd.DataFrame, columns: list[str] | None
     g, e = as_multiset(rows_of(got)), as_multiset(rows_of(expected))
     assert len(g) == len(e), (len(g), len(e))
     if g != e:
-        missing = [r for r in e if r not in set(g)][:5]
-        extra = [r for r in g if r not in set(e)][:5]
+        gs, es = set(g), set(e)
+        missing = [r for r in e if r not in gs][:5]
+        extra = [r for r in g if r not in es][:5]
         raise AssertionError(f"rows differ; missing {missing}; extra {extra}")
