@@ -233,20 +233,16 @@ def airport_choices(spark: SparkSession, folder: str) -> DataFrame:
 
 # Views.
 
-def _monthly(spark: SparkSession, folder: str) -> DataFrame:
-    return monthly_flights(spark, folder)
-
-
 def monthly_flights_filtered(spark: SparkSession, folder: str, year: str = EXAMPLE_YEAR,
                              month: str = EXAMPLE_MONTH, airline: str = EXAMPLE_AIRLINE,
                              airport: str = ALL) -> DataFrame:
-    return views.monthly_flights_filtered(_monthly(spark, folder), year, month, airline, airport)
+    return views.monthly_flights_filtered(monthly_flights(spark, folder), year, month, airline, airport)
 
 
 def monthly_flights_for_airline(spark: SparkSession, folder: str, airline: str = EXAMPLE_AIRLINE,
                                 year: str = EXAMPLE_YEAR, month: str = ALL) -> DataFrame:
     """The dashboard's airline view as it behaves there: column hidden, choice not applied."""
-    return views.monthly_flights_for_airline(_monthly(spark, folder), airline, year=year,
+    return views.monthly_flights_for_airline(monthly_flights(spark, folder), airline, year=year,
                                              month=month, filter_hidden=False)
 
 
@@ -254,14 +250,14 @@ def monthly_flights_for_airline_filtered(spark: SparkSession, folder: str,
                                          airline: str = EXAMPLE_AIRLINE, year: str = EXAMPLE_YEAR,
                                          month: str = ALL) -> DataFrame:
     """The airline view with the chosen airline applied as a filter."""
-    return views.monthly_flights_for_airline(_monthly(spark, folder), airline, year=year,
+    return views.monthly_flights_for_airline(monthly_flights(spark, folder), airline, year=year,
                                              month=month, filter_hidden=True)
 
 
 def monthly_flights_for_airport(spark: SparkSession, folder: str, airport: str = EXAMPLE_AIRPORT,
                                 year: str = EXAMPLE_YEAR, month: str = ALL) -> DataFrame:
     """The dashboard's airport view as it behaves there: column hidden, choice not applied."""
-    return views.monthly_flights_for_airport(_monthly(spark, folder), airport, year=year,
+    return views.monthly_flights_for_airport(monthly_flights(spark, folder), airport, year=year,
                                              month=month, filter_hidden=False)
 
 
@@ -304,8 +300,8 @@ def airlines_csv_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 def flight_csv_load(spark: SparkSession, folder: str) -> DataFrame:
     """Land the delivered CSV lines: store accepted rows and the quarantine, return the rows."""
-    landing = parse_deliveries(StarFolder(spark, folder).flight_files())
     run = new_run_dir(spark, "flight_csv_load")
+    landing = parse_deliveries(StarFolder(spark, folder).flight_files()).stored(f"{run}/parsed")
     landing.accepted().write.mode("errorifexists").parquet(f"{run}/accepted")
     landing.rejects().write.mode("errorifexists").parquet(f"{run}/rejects")
     return spark.read.parquet(f"{run}/accepted")
@@ -386,13 +382,9 @@ def warehouse_job(spark: SparkSession, folder: str, source_database: str = "flig
 
 # Streams: each runs the stream over everything available, then returns its sink.
 
-def _stream_run(spark: SparkSession, name: str) -> str:
-    return new_run_dir(spark, name)
-
-
 def flight_csv_stream(spark: SparkSession, folder: str) -> DataFrame:
     s = StarFolder(spark, folder)
-    run = _stream_run(spark, "flight_csv_stream")
+    run = new_run_dir(spark, "flight_csv_stream")
     q = records.start_csv_landing(read_lines_stream(spark, s.path("flight_files")),
                                   f"{run}/accepted", f"{run}/rejects", f"{run}/checkpoint")
     q.awaitTermination()
@@ -401,7 +393,7 @@ def flight_csv_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def _running(spark: SparkSession, folder: str, name: str, build, keys: list[str]) -> DataFrame:
     s = StarFolder(spark, folder)
-    run = _stream_run(spark, name)
+    run = new_run_dir(spark, name)
     agg = build(read_flights_stream(spark, s.path("flights")))
     q = running.start_upsert(agg, keys, f"{run}/table", f"{run}/checkpoint")
     q.awaitTermination()
@@ -434,7 +426,7 @@ def unique_routes_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def flights_labelled_stream(spark: SparkSession, folder: str) -> DataFrame:
     s = StarFolder(spark, folder)
-    run = _stream_run(spark, "flights_labelled_stream")
+    run = new_run_dir(spark, "flights_labelled_stream")
     q = records.start_labelled(read_flights_stream(spark, s.path("flights")), s.airlines(),
                                s.airports(), f"{run}/table", f"{run}/checkpoint")
     q.awaitTermination()
@@ -443,7 +435,7 @@ def flights_labelled_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def flights_latest_stream(spark: SparkSession, folder: str) -> DataFrame:
     s = StarFolder(spark, folder)
-    run = _stream_run(spark, "flights_latest_stream")
+    run = new_run_dir(spark, "flights_latest_stream")
     q = records.start_latest(read_flights_stream(spark, s.path("flights")), f"{run}/table",
                              f"{run}/checkpoint")
     q.awaitTermination()
@@ -453,7 +445,7 @@ def flights_latest_stream(spark: SparkSession, folder: str) -> DataFrame:
 def monthly_flights_watermarked(spark: SparkSession, folder: str,
                                 allowance_days: int = 30) -> DataFrame:
     s = StarFolder(spark, folder)
-    run = _stream_run(spark, "monthly_flights_watermarked")
+    run = new_run_dir(spark, "monthly_flights_watermarked")
     q = records.start_watermarked(read_flights_stream(spark, s.path("flights")), f"{run}/table",
                                   f"{run}/checkpoint", allowance_days)
     q.awaitTermination()

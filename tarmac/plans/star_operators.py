@@ -21,7 +21,7 @@ from tarmac.plans.profiles import DASHBOARD, WAREHOUSE
 from tarmac.plans.star_folder import StarFolder
 from tarmac.schema import DELIVERED_COLUMNS, FLIGHTS_SCHEMA
 from tarmac.sources import csv as csv_io
-from tarmac.sources.store import new_run_dir, register_external, store_table
+from tarmac.sources.store import cut_lineage, new_run_dir, register_external, store_table
 
 REASON_COLUMNS = list(E.REASON_CLASSES.values())
 
@@ -66,15 +66,21 @@ def report_table_roundtrip(spark: SparkSession, folder: str,
 def cached_report_reuse(spark: SparkSession, folder: str) -> DataFrame:
     """The dashboard monthly report computed once, persisted, and serving two views.
 
-    Returns the rows of both views, tagged by view, served from the one
-    persisted result.
+    Returns the rows of both views, tagged by view.  Both are served from the
+    one persisted report; their rows are then stored in shared storage and
+    the cache is released, so the session keeps no cached data afterwards.
     """
     s = StarFolder(spark, folder)
     report = reports.monthly_flights(s.flights(), s.airlines(), s.airports(), DASHBOARD) \
                     .persist(StorageLevel.MEMORY_AND_DISK)
-    by_year = views.monthly_flights_filtered(report, year="2015").withColumn("view", F.lit("2015"))
-    by_month = views.monthly_flights_filtered(report, month="3").withColumn("view", F.lit("march"))
-    return by_year.unionByName(by_month)
+    try:
+        by_year = views.monthly_flights_filtered(report, year="2015").withColumn("view",
+                                                                                F.lit("2015"))
+        by_month = views.monthly_flights_filtered(report, month="3").withColumn("view",
+                                                                               F.lit("march"))
+        return cut_lineage(by_year.unionByName(by_month), new_run_dir(spark, "cached_report_reuse"))
+    finally:
+        report.unpersist()
 
 
 # Projections, filters and predicates.

@@ -37,6 +37,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.schema import DELIVERED_COLUMNS, TEXT_COLUMNS, delivered_type
+from tarmac.sources.store import cut_lineage
 
 INT_COLUMNS = [c for c in DELIVERED_COLUMNS if c not in TEXT_COLUMNS]
 
@@ -103,6 +104,14 @@ class Landing:
 
     parsed: DataFrame
 
+    def stored(self, scratch: str | None = None) -> "Landing":
+        """The same landing with the parse materialised once in shared storage.
+
+        Accepted rows, the quarantine and the audit then read the stored
+        parse instead of parsing the raw lines again for each.
+        """
+        return Landing(cut_lineage(self.parsed, scratch))
+
     def accepted(self) -> DataFrame:
         """One typed row per accepted record: file_name, line_no and the 22 columns."""
         return self.parsed.where(F.col("outcome") == ACCEPTED).select(

@@ -66,15 +66,6 @@ def cut_lineage(df: DataFrame, scratch: str | None = None) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def path_has_data(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` can be read as a parquet table."""
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
-
-
 @dataclass
 class VersionedTable:
     """A parquet table stored as complete versions plus a manifest of committed versions."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import folder
-from tarmac.plans import star_folder
+from tarmac.plans import star_folder, star_operators
 
 REPORTS = ["monthly_flights", "delay_rate", "delay_counts", "cancellations", "delay_causes",
            "unique_routes", "monthly_flights_warehouse", "delay_rate_warehouse",
@@ -58,3 +58,10 @@ def test_distinct_routes_shuffle_on_airline_and_route(spark):
     df = star_folder.unique_routes_warehouse(spark, folder("sf0.01"))
     plan = plan_text(df)
     assert "hashpartitioning(AIRLINE" in plan and "ORIGIN_AIRPORT" in plan
+
+
+def test_cached_report_reuse_releases_its_cache(spark):
+    path = folder("sf0.01")
+    assert star_operators.cached_report_reuse(spark, path).count() > 0
+    plan = plan_text(star_folder.monthly_flights_filtered(spark, path))
+    assert "InMemoryTableScan" not in plan and "EqualTo(YEAR,2015)" in plan
