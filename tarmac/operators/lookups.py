@@ -13,10 +13,13 @@ Two join semantics are offered, one per report family:
 Both are meant to run *after* the fact table has been aggregated, so the
 join input is one row per code rather than one row per flight.
 
-Broadcasting: a ``Dimension`` is prepared once; preparation counts its keys
-and hints a broadcast only when that count is under ``broadcast_max_rows``.
-Above the bound the hint is left out and the planner (with adaptive query
-execution) picks a shuffle join instead.
+Broadcasting: by default the join is left to Spark's size check.  A
+dimension read from files carries their size as its estimate, so the planner
+broadcasts it while it is under ``spark.sql.autoBroadcastJoinThreshold`` and
+plans a shuffle join beyond that; adaptive execution re-checks the real size
+at run time.  No fact row is shuffled for a small dimension.  Giving
+``broadcast_max_rows`` adds an explicit check instead: the dimension's rows
+are counted once and the broadcast is hinted only under that bound.
 """
 
 from __future__ import annotations
@@ -28,8 +31,6 @@ from pyspark.sql import functions as F
 
 from tarmac.schema import INVALID_CODE_LABEL
 
-# Dimension tables with more keys than this are joined without a broadcast hint.
-DEFAULT_BROADCAST_MAX_ROWS = 2_000_000
 
 
 @dataclass
@@ -46,7 +47,7 @@ class Dimension:
     key: str
     name: str
     order: str | None = None
-    broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS
+    broadcast_max_rows: int | None = None
     _current: DataFrame | None = field(default=None, repr=False)
     _listed: DataFrame | None = field(default=None, repr=False)
     _small: bool | None = field(default=None, repr=False)
@@ -74,14 +75,19 @@ class Dimension:
         return self._listed
 
     def is_small(self) -> bool:
-        """Whether the dimension's key count is under the broadcast bound (counted once)."""
+        """Whether the dimension's row count is under ``broadcast_max_rows`` (counted once)."""
+        if self.broadcast_max_rows is None:
+            return False
         if self._small is None:
             n = self.table.select(self.key).limit(self.broadcast_max_rows + 1).count()
             self._small = n <= self.broadcast_max_rows
         return self._small
 
     def sized(self, df: DataFrame) -> DataFrame:
-        """``df`` with a broadcast hint when this dimension is within its bound."""
+        """``df``, hinted for broadcast when an explicit bound is set and the dimension is within it.
+
+        Without a bound the planner's own size check decides.
+        """
         return F.broadcast(df) if self.is_small() else df
 
 
