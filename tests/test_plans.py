@@ -5,7 +5,10 @@ from __future__ import annotations
 import pytest
 
 from conftest import folder
+from tarmac.operators.versions import latest_by_identity
 from tarmac.plans import star_folder, star_operators
+from tarmac.plans.star_folder import StarFolder
+from tarmac.schema import FLIGHT_IDENTITY
 
 REPORTS = ["monthly_flights", "delay_rate", "delay_counts", "cancellations", "delay_causes",
            "unique_routes", "monthly_flights_warehouse", "delay_rate_warehouse",
@@ -65,3 +68,19 @@ def test_cached_report_reuse_releases_its_cache(spark):
     assert star_operators.cached_report_reuse(spark, path).count() > 0
     plan = plan_text(star_folder.monthly_flights_filtered(spark, path))
     assert "InMemoryTableScan" not in plan and "EqualTo(YEAR,2015)" in plan
+
+
+@pytest.mark.parametrize("name", [n for n in REPORTS if n != "flights_labelled"])
+def test_reports_shuffle_only_aggregated_rows(spark, name):
+    df = getattr(star_folder, name)(spark, folder("sf0.01"))
+    lines = plan_text(df).splitlines()
+    exchanges = [i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line]
+    assert exchanges and any("partial_" in line for line in lines)
+    for i in exchanges:
+        assert "Aggregate" in lines[i + 1], lines[i:i + 2]
+
+
+def test_newest_version_reduction_combines_before_the_shuffle(spark):
+    flights = StarFolder(spark, folder("sf0.01")).flights()
+    plan = plan_text(latest_by_identity(flights, FLIGHT_IDENTITY, "LOADED_AT"))
+    assert "partial_max" in plan and "Window" not in plan
