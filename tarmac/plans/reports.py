@@ -246,3 +246,37 @@ def landing_lag_by_file(flights: DataFrame, late_after_days: int = 20) -> DataFr
         F.count(F.lit(1)).alias("records"),
         F.count_if(F.col("lag") > late_after_days).alias("late_records"),
         F.max("lag").alias("max_lag_days"))
+
+
+def cancellations_by_airline_month(flights: DataFrame, airlines: Dimension) -> DataFrame:
+    """Cancellations per listed airline, year and month, warehouse counting, zeros kept.
+
+    ``cancelled`` counts any non-empty reason; the four classes count the
+    exact reasons A-D.  Airlines are named by an inner join on every listed
+    row, so unknown codes drop.
+    """
+    reason = F.col("CANCELLATION_REASON")
+    counts = flights.groupBy("YEAR", "MONTH", "AIRLINE").agg(
+        F.count_if(non_empty(reason)).alias("cancelled"),
+        *[F.count_if(reason == F.lit(code)).alias(name) for code, name in REASON_CLASSES.items()])
+    labelled = inner_join_dimension(counts, "AIRLINE", airlines, "airline")
+    return labelled.select("airline", F.col("YEAR").alias("year"), F.col("MONTH").alias("month"),
+                           "cancelled", *REASON_COLUMNS)
+
+
+def delay_causes_share(flights: DataFrame, airports: Dimension) -> DataFrame:
+    """Each delay cause's share of all cause minutes per origin airport (dashboard labels).
+
+    ``total_minutes`` is the sum of the five cause sums (NULL when every cause
+    is NULL); each share is that cause's minutes, NULL counted as 0, divided
+    by the total, and NULL when the total is NULL or 0.
+    """
+    sums = multi_sum(flights, ["ORIGIN_AIRPORT"], CAUSE_OUTPUT)
+    names = list(CAUSE_OUTPUT.values())
+    any_known = F.greatest(*[F.col(n).isNotNull() for n in names])
+    total = F.when(any_known, row_total(*[F.coalesce(F.col(n), F.lit(0)) for n in names]))
+    shared = sums.withColumn("total_minutes", total.cast("bigint"))
+    labelled = label_with_default(shared, "ORIGIN_AIRPORT", airports, "airport")
+    shares = [safe_ratio(F.coalesce(F.col(n), F.lit(0)), "total_minutes")
+              .alias(n.replace("_delay", "_share")) for n in names]
+    return labelled.select("airport", "total_minutes", *shares)

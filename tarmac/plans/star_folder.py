@@ -180,6 +180,16 @@ def landing_lag_by_file(spark: SparkSession, folder: str) -> DataFrame:
     return reports.landing_lag_by_file(StarFolder(spark, folder).flights())
 
 
+def cancellations_by_airline_month(spark: SparkSession, folder: str) -> DataFrame:
+    s = StarFolder(spark, folder)
+    return reports.cancellations_by_airline_month(s.flights(), s.airlines())
+
+
+def delay_causes_share(spark: SparkSession, folder: str) -> DataFrame:
+    s = StarFolder(spark, folder)
+    return reports.delay_causes_share(s.flights(), s.airports())
+
+
 # Audits and row-level outputs.
 
 def unmatched_codes(spark: SparkSession, folder: str) -> DataFrame:
