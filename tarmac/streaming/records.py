@@ -93,7 +93,11 @@ def start_latest(flights: DataFrame, root: str, checkpoint: str, available_now:
     table = latest_table(flights.sparkSession, root)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch.select(*FLIGHT_COLUMNS), batch_id)
+        batch = batch.select(*FLIGHT_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            table.merge(batch, batch_id)
+        finally:
+            batch.unpersist()
 
     w = flights.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _trigger(w, available_now, processing_time).start()

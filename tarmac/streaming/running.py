@@ -15,6 +15,7 @@ which does not grow with the number of records.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -75,7 +76,12 @@ def start_upsert(aggregate: DataFrame, keys: list[str], sink_root: str, checkpoi
     table = UpsertTable(spark, sink_root, keys)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch, batch_id)
+        # The updates feed both the anti join and the union; keep one evaluation of the batch.
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            table.upsert(batch, batch_id)
+        finally:
+            batch.unpersist()
 
     w = (aggregate.writeStream.outputMode("update").foreachBatch(write)
          .option("checkpointLocation", checkpoint))
