@@ -13,7 +13,7 @@ from tarmac.functions.expressions import (
     reason_class_exact,
 )
 from tarmac.operators.lookups import Dimension, label_with_default
-from tarmac.schema import FLIGHT_COLUMNS, FLIGHT_IDENTITY
+from tarmac.schema import DELIVERED_COLUMNS, FLIGHT_COLUMNS, FLIGHT_IDENTITY
 
 
 def unmatched_codes(flights: DataFrame, airlines: Dimension, airports: Dimension) -> DataFrame:
@@ -100,3 +100,44 @@ def route_list(flights: DataFrame) -> DataFrame:
     return flights.select(F.col("AIRLINE").alias("airline"),
                           F.col("ORIGIN_AIRPORT").alias("origin_airport"),
                           F.col("DESTINATION_AIRPORT").alias("destination_airport")).distinct()
+
+
+# Delivered columns a correction can change (everything but the identity).
+CORRECTABLE = [c for c in DELIVERED_COLUMNS if c not in FLIGHT_IDENTITY]
+
+
+def correction_audit(flights: DataFrame) -> DataFrame:
+    """Flights delivered in more than one distinct version, and what the newest one changed.
+
+    Exact repeats collapse first (a distinct, combined map-side).  Per
+    identity (NULL equal to NULL): ``versions`` = distinct rows, the newest
+    version is the greatest (LOADED_AT, then the other columns) and the
+    previous one the greatest of the rest; ``changed`` lists, in delivery
+    order and comma-separated, the correctable columns whose values differ
+    between the two (NULL compared as a value).  Only identities with at
+    least two versions appear.  Everything is aggregates and joins on the
+    identity, so no identity's versions are gathered into one task.
+    """
+    rest = [c for c in FLIGHT_COLUMNS if c not in FLIGHT_IDENTITY and c != "LOADED_AT"]
+    version = F.struct(F.col("LOADED_AT"), *[F.col(c) for c in rest])
+    distinct = flights.select(*FLIGHT_IDENTITY, version.alias("v")).distinct()
+    top = (distinct.groupBy(*FLIGHT_IDENTITY)
+           .agg(F.max("v").alias("latest"), F.count(F.lit(1)).alias("versions"))
+           .where(F.col("versions") >= 2))
+    same = [F.col(f"d.{c}").eqNullSafe(F.col(f"t.{c}")) for c in FLIGHT_IDENTITY]
+    cond = same[0]
+    for c in same[1:]:
+        cond = cond & c
+    previous = (distinct.alias("d").join(top.alias("t"), cond, "inner")
+                .where(~F.col("d.v").eqNullSafe(F.col("t.latest")))
+                .groupBy(*[F.col(f"d.{c}").alias(c) for c in FLIGHT_IDENTITY])
+                .agg(F.max("d.v").alias("previous")))
+    both = top.alias("t").join(previous.alias("p"), [F.col(f"t.{c}").eqNullSafe(F.col(f"p.{c}"))
+                                                     for c in FLIGHT_IDENTITY], "inner")
+    changed = F.concat_ws(",", *[
+        F.when(~F.col(f"t.latest.{c}").eqNullSafe(F.col(f"p.previous.{c}")), F.lit(c))
+        for c in CORRECTABLE])
+    return both.select(*[F.col(f"t.{c}").alias(c) for c in FLIGHT_IDENTITY], "t.versions",
+                       F.col("p.previous.LOADED_AT").alias("previous_loaded_at"),
+                       F.col("t.latest.LOADED_AT").alias("latest_loaded_at"),
+                       changed.alias("changed"))

@@ -219,6 +219,10 @@ def flights_labelled(spark: SparkSession, folder: str) -> DataFrame:
     return audits.flights_labelled(s.flights(), s.airlines(), s.airports())
 
 
+def correction_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.correction_audit(StarFolder(spark, folder).flights())
+
+
 def route_list(spark: SparkSession, folder: str) -> DataFrame:
     return audits.route_list(StarFolder(spark, folder).flights())
 
