@@ -57,12 +57,16 @@ class DashboardOutputs:
 
 def dashboard_outputs(flights: DataFrame, airlines: Dimension, airports: Dimension,
                       choices: DashboardChoices, airline_view: str, airport_view: str,
-                      persist: bool = True) -> DashboardOutputs:
+                      persist: bool = True,
+                      subject_choices: DashboardChoices | None = None) -> DashboardOutputs:
     """Build every dashboard output lazily; reports are persisted once when ``persist``.
 
-    ``airline_view`` and ``airport_view`` are the carrier and airport chosen
-    for the two single-subject monthly views.
+    ``choices`` filter the monthly view; ``airline_view`` and ``airport_view``
+    are the carrier and airport chosen for the two single-subject monthly
+    views, whose year and month come from ``subject_choices`` (by default
+    the same ``choices``).
     """
+    subject = subject_choices or choices
     out = DashboardOutputs()
     r = out.reports
     r["monthly_flights"] = reports.monthly_flights(flights, airlines, airports, DASHBOARD)
@@ -85,10 +89,10 @@ def dashboard_outputs(flights: DataFrame, airlines: Dimension, airports: Dimensi
     v["monthly_flights_filtered"] = views.monthly_flights_filtered(
         r["monthly_flights"], choices.year, choices.month, choices.airline, choices.airport)
     v["monthly_flights_for_airline"] = views.monthly_flights_for_airline(
-        r["monthly_flights"], airline_view, year=choices.year, month=choices.month,
+        r["monthly_flights"], airline_view, year=subject.year, month=subject.month,
         filter_hidden=False)
     v["monthly_flights_for_airport"] = views.monthly_flights_for_airport(
-        r["monthly_flights"], airport_view, year=choices.year, month=choices.month,
+        r["monthly_flights"], airport_view, year=subject.year, month=subject.month,
         filter_hidden=False)
     v["delay_rate_ranked"] = views.delay_rate_ranked(r["delay_rate"])
     v["delay_counts_for_airline"] = views.delay_counts_for_airline(r["delay_counts"], airline_view)
@@ -103,14 +107,16 @@ def dashboard_outputs(flights: DataFrame, airlines: Dimension, airports: Dimensi
 def dashboard_job(spark: SparkSession, flights: DataFrame, airlines: Dimension,
                   airports: Dimension, out_root: str, choices: DashboardChoices,
                   airline_view: str, airport_view: str, database: str = "dashboard",
-                  parallel_writes: int = 8) -> DataFrame:
+                  parallel_writes: int = 8,
+                  subject_choices: DashboardChoices | None = None) -> DataFrame:
     """Run the whole dashboard and store every output; returns (output, rows).
 
     The six reports are materialised first (concurrently), then the outputs
     are stored concurrently as separate Spark jobs, ``parallel_writes`` at a
     time; each is counted back from storage.
     """
-    outputs = dashboard_outputs(flights, airlines, airports, choices, airline_view, airport_view)
+    outputs = dashboard_outputs(flights, airlines, airports, choices, airline_view, airport_view,
+                                subject_choices=subject_choices)
 
     def store(item):
         name, df = item

@@ -376,12 +376,19 @@ def monthly_flights_merge(spark: SparkSession, folder: str, days_per_step: int =
 
 
 def dashboard_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole dashboard run with the example session's choices.
+
+    The monthly view is filtered to 2015, March and 'Harbor Aviation Co.';
+    the single-airline and single-airport views show 2015, all months.
+    """
     s = StarFolder(spark, folder)
     choices = jobs.DashboardChoices(year=EXAMPLE_YEAR, month=EXAMPLE_MONTH, airline=EXAMPLE_AIRLINE,
                                     airport=ALL)
+    subject = jobs.DashboardChoices(year=EXAMPLE_YEAR, month=ALL)
     return jobs.dashboard_job(spark, s.flights(), s.airlines(), s.airports(),
                               new_run_dir(spark, "dashboard"), choices,
-                              airline_view=EXAMPLE_AIRLINE, airport_view=EXAMPLE_AIRPORT)
+                              airline_view=EXAMPLE_AIRLINE, airport_view=EXAMPLE_AIRPORT,
+                              subject_choices=subject)
 
 
 def warehouse_job(spark: SparkSession, folder: str, source_database: str = "flight_sources",
