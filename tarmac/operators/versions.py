@@ -101,14 +101,22 @@ class LatestTable:
         self._record(batch_id, staged, "published")
         return True
 
-    def _stage(self, batch: DataFrame, batch_id: int) -> str:
-        cols = batch.columns
+    def touched(self, batch: DataFrame) -> DataFrame | None:
+        """The current rows in the partitions ``batch`` touches (None before the first merge).
+
+        A semi join on the partition columns: Spark prunes the scan of the
+        current table to those partitions at run time (dynamic partition
+        pruning), so a merge reads only the periods the batch falls in.
+        """
         current = self.read(batch.schema)
-        versions = batch
-        if current is not None:
-            touched = batch.select(*self.partition_by).distinct()
-            old = current.join(touched, self.partition_by, "left_semi").select(*cols)
-            versions = old.unionByName(batch)
+        if current is None:
+            return None
+        periods = batch.select(*self.partition_by).distinct()
+        return current.join(periods, self.partition_by, "left_semi").select(*batch.columns)
+
+    def _stage(self, batch: DataFrame, batch_id: int) -> str:
+        old = self.touched(batch)
+        versions = batch if old is None else old.unionByName(batch)
         merged = latest_by_identity(versions, self.identity, self.order)
         stage = f"{self.root}/_staged/batch-{batch_id:010d}-{uuid.uuid4().hex[:8]}"
         (merged.hint("rebalance", *self.partition_by).write.mode("errorifexists")

@@ -166,3 +166,15 @@ def test_utc_day_ignores_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert df.select(utc_day_number("t")).first()[0] == 16436
+
+
+def test_merge_reads_only_touched_partitions(spark, scratch_dir):
+    flights = StarFolder(spark, folder("sf0.001")).flights()
+    table = _latest_table(spark, f"{scratch_dir}/cur")
+    table.merge(flights, 0)
+    batch = flights.where(landed_between("LOADED_AT", 16800, 16830))
+    plan = table.touched(batch)._jdf.queryExecution().executedPlan().toString()
+    assert "dynamicpruningexpression" in plan
+    months = {(r.YEAR, r.MONTH) for r in batch.select("YEAR", "MONTH").distinct().collect()}
+    assert {(r.YEAR, r.MONTH) for r in table.touched(batch).select("YEAR", "MONTH")
+            .distinct().collect()} == months
