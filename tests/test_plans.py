@@ -6,7 +6,8 @@ import pytest
 
 from conftest import folder
 from tarmac.operators.versions import latest_by_identity
-from tarmac.plans import star_folder, star_operators
+from tarmac.plans import reports, star_folder, star_operators
+from tarmac.plans.profiles import WAREHOUSE
 from tarmac.plans.star_folder import StarFolder
 from tarmac.schema import FLIGHT_IDENTITY
 
@@ -84,3 +85,18 @@ def test_newest_version_reduction_combines_before_the_shuffle(spark):
     flights = StarFolder(spark, folder("sf0.01")).flights()
     plan = plan_text(latest_by_identity(flights, FLIGHT_IDENTITY, "LOADED_AT"))
     assert "partial_max" in plan and "Window" not in plan
+
+
+@pytest.mark.parametrize("bound,expected", [(100, "BroadcastHashJoin"), (5, "SortMergeJoin")])
+def test_explicit_broadcast_bound(spark, bound, expected):
+    s = StarFolder(spark, folder("sf0.01"))
+    airlines = s.airlines()
+    airlines.broadcast_max_rows = bound
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = plan_text(reports.delay_rate(s.flights(), airlines, WAREHOUSE))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert expected in plan
