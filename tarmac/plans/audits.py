@@ -87,8 +87,8 @@ def delay_flags(flights: DataFrame) -> DataFrame:
 def flights_labelled(flights: DataFrame, airlines: Dimension, airports: Dimension) -> DataFrame:
     """Every flight record with its airline and origin airport display names attached.
 
-    The dimensions are joined row by row (broadcast when within their size
-    bound), so the flight count never changes.
+    The dimensions are joined row by row (broadcast by the planner's size
+    check), so the flight count never changes.
     """
     out = label_with_default(flights, "AIRLINE", airlines, "airline_name")
     out = label_with_default(out, "ORIGIN_AIRPORT", airports, "origin_name")

@@ -8,8 +8,8 @@
     batch is never stored twice.
 
 ``start_labelled``
-    A stream-static join against the current dimension rows (broadcast when
-    within their size bound), appended to a parquet file sink whose commit
+    A stream-static join against the current dimension rows (broadcast by the
+    planner's size check), appended to a parquet file sink whose commit
     log makes each record land exactly once.
 
 ``start_latest``
