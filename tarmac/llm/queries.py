@@ -15,8 +15,11 @@ from pyspark.sql import functions as F
 
 from tarmac.llm import (
     inner_product_search,
+    near_duplicates,
+    packing,
     quality_additive,
     quality_votes,
+    repeated_passages,
     source_schedule,
     token_counts,
     toxicity,
@@ -75,3 +78,21 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix takes that gives every source its target share."""
     return (source_schedule.mixed_words(_table(spark, folder, "documents"))
             .select("doc_id", "size", "source_size", "target", "taken"))
+
+
+def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of near-duplicate documents, and the one of each group to keep."""
+    return near_duplicates.near_duplicates(_table(spark, folder, "documents"))
+
+
+def document_packing(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of every document lies in sequences of 2048 tokens, with a checksum of its ids."""
+    return (packing.packed(_table(spark, folder, "documents"), tokenizer_path())
+            .select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
+                    "offset"))
+
+
+def document_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats earlier text, and a checksum of what is left."""
+    return (repeated_passages.without_repeats(_table(spark, folder, "documents"))
+            .select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")))

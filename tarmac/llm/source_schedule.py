@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tarmac.llm.storage import stored
 from tarmac.llm.words import texts_of
@@ -198,3 +199,39 @@ def mixed_words(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_repeat
     return (summed.join(sources.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s")))
             .select(F.col("id").alias(id_column), F.col("source").alias(source_column), "size",
                     "source_size", "target", "taken"))
+
+
+def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_repeats: int = 3,
+                    id_column: str = "doc_id", text_column: str = "text",
+                    source_column: str = "source") -> DataFrame:
+    """The documents of a mix, with the columns of ``docs``: one row for each time a document is used.
+
+    Where the mix takes only some words of a document, its text is cut to these.  Documents without
+    words, or that the mix leaves out, don't appear.  Ids must be distinct within a source.
+    """
+    sizes = stored(with_sizes(docs, id_column, text_column, source_column), "mix-sizes")
+    pieces, _ = mixed_pieces(sizes, weights, most_repeats)
+    uses = (pieces.groupBy("id", "source", "lap")
+            .agg(F.min("start").alias("start"), F.max(F.col("start") + F.col("length")).alias("end")))
+    rows = docs.select(F.col(id_column).alias("own_id"), F.col(source_column).alias("own_source"),
+                       F.struct("*").alias("row"))
+    used = (rows.join(uses, rows["own_id"].eqNullSafe(uses["id"]) & rows["own_source"].eqNullSafe(uses["source"]))
+            .select("row", F.col(f"row.{text_column}").alias("text"), "start", "end"))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            first, last = (batch.column(k).to_numpy() for k in (2, 3))
+            for texts in texts_of(batch.column(1)):
+                (starts, ends), words = texts.word_spans, texts.word_offsets
+                out = []
+                for i in range(len(texts)):
+                    a, b = words[i] + first[texts.first + i], words[i] + last[texts.first + i]
+                    begin = texts.offsets[i] if a == words[i] else starts[a]
+                    end = texts.offsets[i + 1] if b == words[i + 1] else ends[b - 1]
+                    out.append(texts.data[begin:end].tobytes().decode())
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(texts.first, len(texts)), pa.array(out, pa.string())], names=["row", "text"])
+
+    schema = StructType([used.schema["row"], StructField("text", StringType())])
+    return used.mapInArrow(cut, schema).select(
+        *(F.col("text").alias(c) if c == text_column else F.col(f"row.`{c}`") for c in docs.columns))
