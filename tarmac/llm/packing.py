@@ -46,8 +46,8 @@ def encoding(description: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
-def with_tokens(docs: DataFrame, tokenizer_path: str, end_id: int = 1) -> DataFrame:
-    """(id, tokens): the ids of each text and then ``end_id``, as unsigned 32-bit little-endian numbers.
+def with_tokens(docs: DataFrame, tokenizer_path: str, end_id: int = 1, width: str = "<u4") -> DataFrame:
+    """(id, tokens): the ids of each text and then ``end_id``, as the bytes of numbers of type ``width``.
 
     ``docs`` has ``id`` and ``text``; a null text is empty.  Special strings inside texts are read as such.
     """
@@ -58,15 +58,15 @@ def with_tokens(docs: DataFrame, tokenizer_path: str, end_id: int = 1) -> DataFr
         coder = encoding(shared.value)
 
         def ids(text: str) -> list[int]:
-            if any(special in text for special in coder.special_tokens_set):
-                return coder.encode(text, allowed_special="all")
-            return coder.encode_ordinary(text)
+            special = any(string in text for string in coder.special_tokens_set)
+            found = coder.encode(text, allowed_special="all") if special else coder.encode_ordinary(text)
+            found.append(end_id)
+            return found
 
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part = batch.slice(at, 256)
-                tokens = [np.array([*ids(text.as_py() or ""), end_id], "<u4").tobytes()
-                          for text in part.column(1)]
+                tokens = [np.array(ids(text.as_py() or ""), width).tobytes() for text in part.column(1)]
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(tokens, pa.binary())],
                                                  names=["id", "tokens"])
 
@@ -74,7 +74,7 @@ def with_tokens(docs: DataFrame, tokenizer_path: str, end_id: int = 1) -> DataFr
         encode, f"id {docs.schema['id'].dataType.simpleString()}, tokens binary")
 
 
-def _rarity(tokens: DataFrame) -> tuple[np.ndarray, float]:
+def _rarity(tokens: DataFrame, width: str) -> tuple[np.ndarray, float]:
     """The BM25 weight of each token id over all documents, and the mean document length.
 
     Each task sends one row per token id it met, so the driver receives at most the vocabulary.
@@ -83,12 +83,11 @@ def _rarity(tokens: DataFrame) -> tuple[np.ndarray, float]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, documents, length = np.zeros(0, np.int64), 0, 0
         for batch in batches:
-            for value in batch.column(0):
-                found = np.bincount(np.frombuffer(value.as_buffer(), "<u4")) if value.is_valid else seen[:0]
-                documents, length = documents + 1, length + int(found.sum())
-                if len(found) > len(seen):
-                    seen = np.pad(seen, (0, len(found) - len(seen)))
-                seen[: len(found)] += found > 0
+            texts = [np.frombuffer(value, width) for value in batch.column(0).to_pylist()]
+            if texts:
+                found = np.bincount(np.concatenate([np.unique(t) for t in texts]), minlength=len(seen))
+                found[: len(seen)] += seen
+                seen, documents, length = found, documents + len(texts), length + sum(map(len, texts))
         used = np.flatnonzero(seen)
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.concatenate([used, [-1, -2]])), pa.array(np.concatenate([seen[used], [documents, length]]))],
@@ -110,9 +109,11 @@ class Index:
     def __init__(self, documents: list[np.ndarray], rarity: np.ndarray, mean_length: float,
                  saturation: float = 1.2, by_length: float = 0.75) -> None:
         lengths = np.array([len(d) for d in documents])
-        of = np.repeat(np.arange(len(documents), dtype=np.int64), lengths)
-        pairs, times = np.unique((np.concatenate(documents).astype(np.int64) << 32) | of, return_counts=True)
-        token, self.document = pairs >> 32, pairs & 0xFFFFFFFF
+        # Token and document share one number; 32 bits sort faster where they are enough.
+        kind = np.uint32 if len(rarity) * len(documents) < 1 << 32 else np.int64
+        of = np.repeat(np.arange(len(documents), dtype=kind), lengths)
+        pairs, times = np.unique(np.concatenate(documents).astype(kind) * kind(len(documents)) + of, return_counts=True)
+        token, self.document = (x.astype(np.int64) for x in np.divmod(pairs, kind(len(documents))))
         pressure = saturation * (1 - by_length + by_length * lengths / mean_length)
         self.weight = rarity[token] * times * (saturation + 1) / (times + pressure[self.document])
         new = np.flatnonzero(np.concatenate([[True], token[1:] != token[:-1]]))
@@ -195,13 +196,16 @@ def packed(docs: DataFrame, tokenizer_path: str, window: int = 2048, end_id: int
     """
     source = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     kind = source.schema["id"].dataType.simpleString()
-    tokens = stored(with_tokens(source, tokenizer_path, end_id), "packing-tokens")
-    shared = docs.sparkSession.sparkContext.broadcast(_rarity(tokens))
+    with open(tokenizer_path, encoding="utf-8") as file:
+        largest = max(end_id, *json.load(file)["model"]["vocab"].values())
+    width = "<u2" if largest < 1 << 16 else "<u4"
+    tokens = stored(with_tokens(source, tokenizer_path, end_id, width), "packing-tokens")
+    shared = docs.sparkSession.sparkContext.broadcast(_rarity(tokens, width))
 
     def arrange(ids: list[pa.Array], documents: list[np.ndarray], sequence: int) -> tuple[pa.RecordBatch, int]:
         pieces = pack(documents, Index(documents, *shared.value), window)
         document, start, length, number, offset = (np.array(c, np.int64) for c in zip(*pieces, strict=True))
-        parts = [documents[d][s : s + n].tobytes() for d, s, n, _, _ in pieces]
+        parts = [documents[d][s : s + n].astype("<u4").tobytes() for d, s, n, _, _ in pieces]
         return pa.RecordBatch.from_arrays(
             [pa.concat_arrays(ids).take(pa.array(document)), pa.array(start), pa.array(length),
              pa.array(np.array([len(d) for d in documents])[document]), pa.array(number + sequence), pa.array(offset),
@@ -214,7 +218,7 @@ def packed(docs: DataFrame, tokenizer_path: str, window: int = 2048, end_id: int
         for batch in batches:
             for i, value in enumerate(batch.column(1)):
                 ids.append(batch.column(0).slice(i, 1))
-                documents.append(np.frombuffer(value.as_py(), "<u4"))
+                documents.append(np.frombuffer(value.as_py(), width))
                 held += len(documents[-1])
                 if held >= shard_tokens:
                     out, used = arrange(ids, documents, sequence)
