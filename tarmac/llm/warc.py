@@ -277,7 +277,7 @@ class WarcWriter(DataSourceArrowWriter):
         lines = [f"{k}: {v.replace(chr(13), '%0D').replace(chr(10), '%0A')}" for k, v in fields.items()
                  if v is not None]
         head = "\r\n".join(["WARC/1.1", *lines, "", ""]).encode()
-        pack = zlib.compressobj(6, zlib.DEFLATED, 31)
+        pack = zlib.compressobj(2, zlib.DEFLATED, 31)
         return pack.compress(head + block + b"\r\n\r\n") + pack.flush()
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> WriterCommitMessage:
