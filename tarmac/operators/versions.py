@@ -27,6 +27,8 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -112,7 +114,12 @@ class LatestTable:
         if current is None:
             return None
         periods = batch.select(*self.partition_by).distinct()
-        return current.join(periods, self.partition_by, "left_semi").select(*batch.columns)
+        touched = current.join(periods, self.partition_by, "left_semi")
+        # An equality join never matches NULL, so partitions of a NULL period are found on their own.
+        unknown = reduce(or_, [F.col(c).isNull() for c in self.partition_by])
+        same = reduce(and_, [F.col(f"c.{c}").eqNullSafe(F.col(f"p.{c}")) for c in self.partition_by])
+        null_periods = current.where(unknown).alias("c").join(periods.where(unknown).alias("p"), same, "left_semi")
+        return touched.select(*batch.columns).unionByName(null_periods.select(*batch.columns))
 
     def _stage(self, batch: DataFrame, batch_id: int) -> str:
         old = self.touched(batch)

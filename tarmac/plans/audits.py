@@ -35,7 +35,6 @@ def unmatched_codes(flights: DataFrame, airlines: Dimension, airports: Dimension
     airport_roles = airport_keys.select(F.explode(F.array(F.lit("origin"), F.lit("destination")))
                                         .alias("role"), "code")
     listed = airline_keys.unionByName(airport_roles).distinct()
-    listed = airlines.sized(listed)
     return counts.join(listed, ["role", "code"], "left_anti").select("role", "code", "flights")
 
 

@@ -118,7 +118,8 @@ def cancellations(flights: DataFrame, airports: Dimension,
             *[F.count_if(reason == F.lit(code)).alias(name) for code, name in REASON_CLASSES.items()])
     else:
         cls = reason_class_by_first_letter("CANCELLATION_REASON")
-        kept = flights.where(non_empty("CANCELLATION_REASON")).select(
+        # Testing the class here makes an unknown reason fail the job whatever is read of the report.
+        kept = flights.where(non_empty("CANCELLATION_REASON") & cls.isNotNull()).select(
             "ORIGIN_AIRPORT", cls.alias("_class"))
         counts = kept.groupBy("ORIGIN_AIRPORT").agg(
             *[F.count_if(F.col("_class") == F.lit(name)).alias(name) for name in REASON_COLUMNS]

@@ -355,19 +355,18 @@ def flights_latest_version(spark: SparkSession, folder: str, days_per_batch: int
     return current.select(*FLIGHT_COLUMNS)
 
 
-def monthly_flights_merge(spark: SparkSession, folder: str, days_per_step: int = 366) -> DataFrame:
-    """Add landing days to a stored monthly count table, ``days_per_step`` days per merge."""
+def monthly_flights_merge(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Add the landing days not yet counted to a stored monthly count table.
+
+    ``store`` is the folder of an earlier run to go on with; without it, a fresh table is made.
+    """
     flights = StarFolder(spark, folder).flights()
-    table = DailyCountsTable(spark, new_run_dir(spark, "monthly_merge"),
+    table = DailyCountsTable(spark, store or new_run_dir(spark, "monthly_merge"),
                              keys=["year", "month", "airline", "origin_airport"],
                              landed_at="LOADED_AT")
-    keyed = flights.select(F.col("YEAR").alias("year"), F.col("MONTH").alias("month"),
-                           F.col("AIRLINE").alias("airline"),
-                           F.col("ORIGIN_AIRPORT").alias("origin_airport"), "LOADED_AT")
-    span = keyed.agg(F.min(utc_day_number("LOADED_AT")), F.max(utc_day_number("LOADED_AT"))).first()
-    if span[0] is not None:
-        for through in range(span[0] + days_per_step - 1, span[1] + days_per_step, days_per_step):
-            table.add_days(keyed, through_day=min(through, span[1]))
+    table.add_days(flights.select(F.col("YEAR").alias("year"), F.col("MONTH").alias("month"),
+                                  F.col("AIRLINE").alias("airline"),
+                                  F.col("ORIGIN_AIRPORT").alias("origin_airport"), "LOADED_AT"))
     out = table.read()
     if out is None:
         return spark.createDataFrame([], "year int, month int, airline string, "
@@ -401,62 +400,64 @@ def warehouse_job(spark: SparkSession, folder: str, source_database: str = "flig
                               new_run_dir(spark, "warehouse"))
 
 
-# Streams: each runs the stream over everything available, then returns its sink.
+# Streams: each runs the stream over everything available, then returns its sink.  `run` is the folder
+# of an earlier run whose checkpoint to resume from; without it, a fresh one is made.
 
-def flight_csv_stream(spark: SparkSession, folder: str) -> DataFrame:
+def flight_csv_stream(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     s = StarFolder(spark, folder)
-    run = new_run_dir(spark, "flight_csv_stream")
+    run = run or new_run_dir(spark, "flight_csv_stream")
     q = records.start_csv_landing(read_lines_stream(spark, s.path("flight_files")),
                                   f"{run}/accepted", f"{run}/rejects", f"{run}/checkpoint")
     q.awaitTermination()
     return BatchLog(spark, f"{run}/accepted").read()
 
 
-def _running(spark: SparkSession, folder: str, name: str, build, keys: list[str]) -> DataFrame:
+def _running(spark: SparkSession, folder: str, name: str, build, keys: list[str],
+             run: str | None) -> DataFrame:
     s = StarFolder(spark, folder)
-    run = new_run_dir(spark, name)
+    run = run or new_run_dir(spark, name)
     agg = build(read_flights_stream(spark, s.path("flights")))
     q = running.start_upsert(agg, keys, f"{run}/table", f"{run}/checkpoint")
     q.awaitTermination()
     return running.read_upsert_table(spark, f"{run}/table", keys)
 
 
-def monthly_flights_stream(spark: SparkSession, folder: str) -> DataFrame:
+def monthly_flights_stream(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     return _running(spark, folder, "monthly_flights_stream", running.monthly_counts,
-                    ["year", "month", "airline", "origin_airport"])
+                    ["year", "month", "airline", "origin_airport"], run)
 
 
-def delay_rate_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return _running(spark, folder, "delay_rate_stream", running.delay_rate_by_code, ["airline"])
+def delay_rate_stream(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
+    return _running(spark, folder, "delay_rate_stream", running.delay_rate_by_code, ["airline"], run)
 
 
-def cancellations_stream(spark: SparkSession, folder: str) -> DataFrame:
+def cancellations_stream(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     return _running(spark, folder, "cancellations_stream", running.cancellations_by_origin,
-                    ["origin_airport"])
+                    ["origin_airport"], run)
 
 
-def delay_causes_stream(spark: SparkSession, folder: str) -> DataFrame:
+def delay_causes_stream(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     return _running(spark, folder, "delay_causes_stream", running.delay_causes_by_origin,
-                    ["origin_airport"])
+                    ["origin_airport"], run)
 
 
-def unique_routes_stream(spark: SparkSession, folder: str) -> DataFrame:
+def unique_routes_stream(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     return _running(spark, folder, "unique_routes_stream", running.unique_routes_by_code,
-                    ["airline"])
+                    ["airline"], run)
 
 
-def flights_labelled_stream(spark: SparkSession, folder: str) -> DataFrame:
+def flights_labelled_stream(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     s = StarFolder(spark, folder)
-    run = new_run_dir(spark, "flights_labelled_stream")
+    run = run or new_run_dir(spark, "flights_labelled_stream")
     q = records.start_labelled(read_flights_stream(spark, s.path("flights")), s.airlines(),
                                s.airports(), f"{run}/table", f"{run}/checkpoint")
     q.awaitTermination()
-    return spark.read.parquet(f"{run}/table")
+    return records.closed_months(running.read_upsert_table(spark, f"{run}/table", records.MONTH_KEYS))
 
 
-def flights_latest_stream(spark: SparkSession, folder: str) -> DataFrame:
+def flights_latest_stream(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     s = StarFolder(spark, folder)
-    run = new_run_dir(spark, "flights_latest_stream")
+    run = run or new_run_dir(spark, "flights_latest_stream")
     q = records.start_latest(read_flights_stream(spark, s.path("flights")), f"{run}/table",
                              f"{run}/checkpoint")
     q.awaitTermination()
@@ -464,10 +465,10 @@ def flights_latest_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_flights_watermarked(spark: SparkSession, folder: str,
-                                allowance_days: int = 30) -> DataFrame:
+                                allowance_days: int = 30, run: str | None = None) -> DataFrame:
     s = StarFolder(spark, folder)
-    run = new_run_dir(spark, "monthly_flights_watermarked")
+    run = run or new_run_dir(spark, "monthly_flights_watermarked")
     q = records.start_watermarked(read_flights_stream(spark, s.path("flights")), f"{run}/table",
                                   f"{run}/checkpoint", allowance_days)
     q.awaitTermination()
-    return spark.read.parquet(f"{run}/table")
+    return records.closed_months(running.read_upsert_table(spark, f"{run}/table", records.MONTH_KEYS))

@@ -30,9 +30,8 @@ REASON_COLUMNS = list(E.REASON_CLASSES.values())
 
 def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The airport list written as one headered CSV file and scanned back, every column text."""
-    s = StarFolder(spark, folder)
     path = new_run_dir(spark, "csv_scan")
-    csv_io.write_csv(s.airports().listed(), path, single_file=True)
+    csv_io.write_csv(spark.read.parquet(StarFolder(spark, folder).path("airports")), path, single_file=True)
     return csv_io.csv_scan(spark, path)
 
 
@@ -43,7 +42,7 @@ def csv_glob_scan(spark: SparkSession, folder: str) -> DataFrame:
     """
     flights = StarFolder(spark, folder).flights().select(*DELIVERED_COLUMNS)
     path = new_run_dir(spark, "csv_glob_scan")
-    csv_io.write_csv(flights.repartition(4), path)
+    csv_io.write_csv(flights, path)
     return csv_io.read_flights_csv(spark, f"{path}/*.csv")
 
 

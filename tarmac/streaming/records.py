@@ -36,6 +36,7 @@ from tarmac.operators.lookups import Dimension, label_with_default
 from tarmac.operators.versions import LatestTable
 from tarmac.schema import FLIGHT_COLUMNS, FLIGHT_IDENTITY
 from tarmac.sources.landing import parse_deliveries
+from tarmac.streaming.running import start_upsert
 from tarmac.sources.store import BatchLog
 
 
@@ -110,23 +111,33 @@ def month_close(allowance_days: int) -> "F.Column":
                                * F.lit(86_400))
 
 
-def monthly_counts_watermarked(flights: DataFrame, allowance_days: int = 30) -> DataFrame:
-    """Monthly counts per (year, month, airline, origin) closing after ``allowance_days``."""
-    staged = flights.withColumn("month_closes_at", month_close(allowance_days)) \
-                    .where(F.col("LOADED_AT") <= F.col("month_closes_at"))
-    if flights.isStreaming:
-        staged = staged.withWatermark("month_closes_at", f"{allowance_days + 32} days")
-    return staged.groupBy("month_closes_at", F.col("YEAR").alias("year"),
-                          F.col("MONTH").alias("month"), F.col("AIRLINE").alias("airline"),
-                          F.col("ORIGIN_AIRPORT").alias("origin_airport")) \
-                 .agg(F.count(F.lit(1)).alias("flights")) \
-                 .select("year", "month", "airline", "origin_airport", "flights", "month_closes_at")
+MONTH_KEYS = ["year", "month", "airline", "origin_airport"]
+
+
+def monthly_counts_until_close(flights: DataFrame, allowance_days: int = 30) -> DataFrame:
+    """Per (year, month, airline, origin): records landed before the month closed, and the last landing."""
+    closes = month_close(allowance_days)
+    return flights.groupBy(F.col("YEAR").alias("year"), F.col("MONTH").alias("month"),
+                           F.col("AIRLINE").alias("airline"),
+                           F.col("ORIGIN_AIRPORT").alias("origin_airport")) \
+                  .agg(F.count_if(F.col("LOADED_AT") <= closes).alias("flights"),
+                       F.max(closes).alias("month_closes_at"), F.max("LOADED_AT").alias("last_landed"))
+
+
+def closed_months(counts: DataFrame) -> DataFrame:
+    """The counts of months that have closed: later records of any month have landed since."""
+    latest = counts.agg(F.max("last_landed")).first()[0]
+    return (counts.where((F.col("month_closes_at") < F.lit(latest)) & (F.col("flights") > 0))
+            .select(*MONTH_KEYS, "flights", "month_closes_at"))
 
 
 def start_watermarked(flights: DataFrame, sink: str, checkpoint: str, allowance_days: int = 30,
                       available_now: bool = True, processing_time: str | None = None
                       ) -> StreamingQuery:
-    """Write closed months to a parquet folder in append mode, each month once."""
-    w = (monthly_counts_watermarked(flights, allowance_days).writeStream.format("parquet")
-         .outputMode("append").option("path", sink).option("checkpointLocation", checkpoint))
-    return _trigger(w, available_now, processing_time).start()
+    """Keep monthly counts in an upsert table at ``sink``; ``closed_months`` reads the final ones.
+
+    Landing time decides when a month closes, so the newest months close as soon as records landed
+    after their allowance arrive.  State follows the key domain, not the number of records.
+    """
+    return start_upsert(monthly_counts_until_close(flights, allowance_days), MONTH_KEYS, sink, checkpoint,
+                        available_now, processing_time)

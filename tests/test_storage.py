@@ -6,10 +6,11 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
+import pytest
 from conftest import assert_same_rows, duck, folder
 from tarmac.operators.incremental import DailyCountsTable, landed_between, utc_day_number
 from tarmac.operators.versions import LatestTable, latest_by_identity
-from tarmac.plans import jobs, star_folder
+from tarmac.plans import jobs, reports, star_folder, star_operators
 from tarmac.plans.star_folder import StarFolder
 from tarmac.schema import FLIGHT_COLUMNS, FLIGHT_IDENTITY
 from tarmac.sources.store import BatchLog, UpsertTable, VersionedTable
@@ -178,3 +179,41 @@ def test_merge_reads_only_touched_partitions(spark, scratch_dir):
     months = {(r.YEAR, r.MONTH) for r in batch.select("YEAR", "MONTH").distinct().collect()}
     assert {(r.YEAR, r.MONTH) for r in table.touched(batch).select("YEAR", "MONTH")
             .distinct().collect()} == months
+
+
+def test_rows_landing_later_on_the_newest_day_are_counted(spark, scratch_dir):
+    def landed(*times):
+        return spark.createDataFrame([(None, t) for t in times], "key string, at string").select(
+            "key", F.to_timestamp("at").alias("at"))
+
+    table = DailyCountsTable(spark, f"{scratch_dir}/d", keys=["key"], landed_at="at")
+    table.add_days(landed("2020-01-01 08:00:00", "2020-01-02 08:00:00"))
+    table.add_days(landed("2020-01-01 08:00:00", "2020-01-02 08:00:00", "2020-01-02 20:00:00"))
+    assert rows(table.read()) == [(None, 3)]
+
+
+def test_merge_keeps_stored_rows_of_a_null_period(spark, scratch_dir):
+    table = LatestTable(spark, f"{scratch_dir}/n", identity=["id"], order="v", partition_by=["year"])
+    schema = "id long, v long, year int"
+    table.merge(spark.createDataFrame([(1, 1, None), (2, 1, 2020)], schema), 0)
+    table.merge(spark.createDataFrame([(3, 1, None)], schema), 1)
+    assert sorted(r["id"] for r in table.read().collect()) == [1, 2, 3]
+
+
+def test_merged_counts_resume_from_a_given_folder(spark, scratch_dir):
+    first = rows(star_folder.monthly_flights_merge(spark, folder("sf0.001"), f"{scratch_dir}/m"))
+    assert first == rows(star_folder.monthly_flights_merge(spark, folder("sf0.001"), f"{scratch_dir}/m"))
+
+
+def test_unknown_cancellation_reason_fails_even_a_count(spark, tmp_path):
+    s = StarFolder(spark, folder("sf0.001"))
+    bad = s.flights().withColumn("CANCELLATION_REASON", F.lit("E"))  # made up for the test
+    with pytest.raises(Exception, match="unknown cancellation reason"):
+        reports.cancellations(bad, s.airports()).count()
+
+
+def test_ranked_and_stored_reports(spark):
+    ranked = star_operators.sort_by_measure(spark, folder("sf0.001")).collect()
+    assert [r[1] for r in ranked] == sorted((r[1] for r in ranked), reverse=True)
+    stored = star_operators.report_table_roundtrip(spark, folder("sf0.001"))
+    assert rows(stored) == rows(star_folder.monthly_flights_warehouse(spark, folder("sf0.001")))

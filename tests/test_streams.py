@@ -16,6 +16,7 @@ from tarmac.plans.star_folder import StarFolder
 from tarmac.schema import FLIGHT_COLUMNS, FLIGHT_IDENTITY
 from tarmac.sources.landing import parse_deliveries
 from tarmac.sources.store import BatchLog
+from tarmac.streaming.running import read_upsert_table
 from tarmac.streaming import records, running
 from tarmac.streaming.sources import read_flights_stream, read_lines_stream
 
@@ -123,13 +124,10 @@ def test_watermarked_months_close_and_drop_late_records(spark, scratch_dir):
         pq.write_table(table.slice(i * size, size), f"{landing}/chunk-{i}.parquet")
     records.start_watermarked(read_flights_stream(spark, landing, 1), sink, ckpt,
                               allowance_days=30).awaitTermination()
-    got = spark.read.parquet(sink)
-    assert got.count() > 0
-    rule = records.monthly_counts_watermarked(StarFolder(spark, src).flights(), 30)
-    closed = got.select("year", "month").distinct()
-    expected = rule.join(closed, ["year", "month"], "left_semi")
-    assert rows(got) == rows(expected)
-    # Records landing after their month closed are not counted.
     flights = StarFolder(spark, src).flights()
+    got = records.closed_months(read_upsert_table(spark, sink, records.MONTH_KEYS))
+    assert got.select("year", "month").distinct().count() == flights.select("YEAR", "MONTH").distinct().count()
+    # Records landing after their month closed are not counted.
     late = flights.where(F.col("LOADED_AT") > records.month_close(30)).count()
-    assert rule.agg(F.sum("flights")).first()[0] == flights.count() - late
+    assert 0 < late
+    assert got.agg(F.sum("flights")).first()[0] == flights.count() - late
