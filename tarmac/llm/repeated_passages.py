@@ -46,6 +46,7 @@ def anchors(texts: Texts, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
     reach = length - GRAM + 1
     keys, docs, firsts, lasts = [], [], [], []
     size = len(texts.data)
+    owner = np.repeat(np.arange(len(texts)), np.diff(texts.offsets))
     for begin in range(0, max(0, size - length + 1), SLICE):
         end = min(size - GRAM + 1, begin + SLICE + reach - 1)
         at = np.arange(begin, end)
@@ -58,7 +59,7 @@ def anchors(texts: Texts, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
             span *= 2
         least = np.minimum(least[: len(at) - reach + 1], least[reach - span :][: len(at) - reach + 1])
         start = at[: len(least)]
-        doc = np.searchsorted(texts.offsets, start, side="right") - 1
+        doc = owner[start]
         inside = start + length <= texts.offsets[doc + 1]
         start, doc = start[inside], doc[inside]
         place = (least[inside] & np.uint64(0xFFFFFF)).astype(np.int64)
@@ -200,11 +201,12 @@ def repeats(table: pa.Table, length: int) -> pa.Table:
     wanted = np.cumsum(wanted)[: strings.size] > 0
     array = strings.suffix_array(wanted, length)
     run = np.cumsum(~strings.common_prefix_reaches(array, length)) - 1
-    owner = np.searchsorted(strings.starts, array, side="right") - 1
+    text_at = np.repeat(np.arange(len(lengths)), lengths + 1)
+    owner = text_at[array]
     first = np.full(run[-1] + 1 if len(run) else 0, len(table))
     np.minimum.at(first, run, earliest[owner])
     late = np.sort(array[earliest[owner] > first[run]])
-    owner = np.searchsorted(strings.starts, late, side="right") - 1
+    owner = text_at[late]
 
     start = table["start"].to_numpy()
     new = np.flatnonzero(np.concatenate([[True], np.diff(late) > 1])) if len(late) else late

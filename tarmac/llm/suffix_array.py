@@ -34,8 +34,8 @@ class Strings:
         x = self.symbols[: self.size + 1]
         change = np.flatnonzero(x[1:] != x[:-1])
         rises = x[change + 1] > x[change]
-        run = np.searchsorted(change, np.arange(self.size))
-        return np.append(rises, True)[run]  # the last closing symbol counts as smaller
+        runs = np.diff(np.concatenate([[-1], change, [self.size - 1]]))
+        return np.repeat(np.append(rises, True), runs)  # the last closing symbol counts as smaller
 
     def sort_directly(self, at: np.ndarray, depth: int) -> np.ndarray:
         """``at`` in the order of the suffixes there, by their first ``depth`` symbols or more."""
