@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
@@ -49,6 +50,32 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -500, 500)))
 
 
+def _parts(begin: np.ndarray) -> Iterator[tuple[slice, slice]]:
+    """Documents and their slots, a thousand documents at a time, so that sums need little memory."""
+    for a in range(0, len(begin) - 1, 1000):
+        b = min(len(begin) - 1, a + 1000)
+        yield slice(a, b), slice(int(begin[a]), int(begin[b]))
+
+
+def _by_slot(found: np.ndarray, begin: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """For each slot, the sum of ``values`` over the documents that have it."""
+    out = np.zeros(SLOTS)
+    for docs, part in _parts(begin):
+        sizes = np.diff(begin[docs.start : docs.stop + 1])
+        out += np.bincount(found[part], np.repeat(values[docs], sizes), SLOTS)
+    return out
+
+
+def _by_document(found: np.ndarray, begin: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """For each document, the sum of ``values`` over its slots."""
+    out = np.zeros(len(begin) - 1)
+    for docs, part in _parts(begin):
+        total = np.concatenate([[0.0], np.cumsum(values[found[part]], dtype=float)])
+        edges = begin[docs.start : docs.stop + 1] - begin[docs.start]
+        out[docs] = total[edges[1:]] - total[edges[:-1]]
+    return out
+
+
 @dataclass
 class SeverityModel:
     """One weight per slot and the ascending thresholds between grades."""
@@ -58,8 +85,7 @@ class SeverityModel:
 
     def above(self, found: np.ndarray, begin: np.ndarray) -> np.ndarray:
         """P(grade > k) for each document (row) and threshold k (column)."""
-        total = np.concatenate([[0.0], np.cumsum(self.weights[found], dtype=float)])
-        return _sigmoid((total[begin[1:]] - total[begin[:-1]])[:, None] - self.thresholds)
+        return _sigmoid(_by_document(found, begin, self.weights)[:, None] - self.thresholds)
 
 
 def fit(found: np.ndarray, begin: np.ndarray, grades: np.ndarray, rounds: int = 150,
@@ -74,11 +100,11 @@ def fit(found: np.ndarray, begin: np.ndarray, grades: np.ndarray, rounds: int =
     model = SeverityModel(np.zeros(SLOTS, np.float32), thresholds)
     if not len(grades) or grades.max() == 0:
         return model
-    doc = np.repeat(np.arange(len(grades), dtype=np.int32), np.diff(begin))
     pull = (grades > 0) - (grades > 0).mean()
-    keep = (np.abs(np.bincount(found, pull[doc], SLOTS)) > penalty * len(grades))[found]
-    used, column = np.unique(found[keep], return_inverse=True)
-    doc = doc[keep]
+    strong = np.abs(_by_slot(found, begin, pull)) > penalty * len(grades)
+    sizes = _by_document(found, begin, strong).astype(int)
+    used, column = np.unique(found[strong[found]], return_inverse=True)
+    doc, column = np.repeat(np.arange(len(grades), dtype=np.int32), sizes), column.astype(np.int32)
     spread = np.bincount(column, minlength=len(used)) / len(grades)
     scale = 1 / np.sqrt(spread + 1e-3)  # rare slots move as readily as common ones
     weights, ahead, momentum = np.zeros(len(used)), np.zeros(len(used)), 1.0
@@ -128,11 +154,9 @@ def graded(found: np.ndarray, begin: np.ndarray, toxic: np.ndarray, steps: tuple
     or more, are toxic.  A toxic document gets grade 1, and one more for each of ``steps`` that its
     number of telling features reaches, counted per distinct word or beginning.
     """
-    doc = np.repeat(np.arange(len(toxic)), np.diff(begin))
-    seen = np.bincount(found, minlength=SLOTS)
-    bad = np.bincount(found, toxic[doc], SLOTS)
+    seen, bad = _by_slot(found, begin, np.ones(len(toxic))), _by_slot(found, begin, toxic)
     tells = (bad >= least_documents) & (bad >= 0.9 * seen)
-    number = np.bincount(doc, tells[found], len(toxic)) / 3  # a word counts with its beginnings
+    number = _by_document(found, begin, tells) / 3  # a word counts with its beginnings
     return np.where(toxic > 0, 1 + sum((number >= s).astype(int) for s in steps), 0)
 
 
@@ -158,12 +182,12 @@ def train(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000, id_column
 
     rows = (texts.join(F.broadcast(chosen), "id").select("text", "label")
             .mapInArrow(encode, "label int, slots array<int>").toArrow())
-    lists = rows["slots"].combine_chunks()
     toxic = rows["label"].to_numpy().astype(float)
     if not len(toxic):
         return SeverityModel(np.zeros(SLOTS, np.float32), np.array([5.0]))
-    found = lists.flatten().to_numpy()
-    begin = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])
+    begin = np.concatenate([[0], np.cumsum(pc.list_value_length(rows["slots"]).to_numpy())])
+    found = np.concatenate([chunk.flatten().to_numpy() for chunk in rows["slots"].chunks])
+    del rows
     return fit(found, begin, graded(found, begin, toxic))
 
 
