@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, duck, folder
 from tarmac.operators.versions import latest_by_identity
+from tarmac.plans import star_folder
 from tarmac.plans.oracles import load_oracles
 from tarmac.plans.star_folder import StarFolder
 from tarmac.schema import FLIGHT_COLUMNS, FLIGHT_IDENTITY
@@ -131,3 +132,10 @@ def test_watermarked_months_close_and_drop_late_records(spark, scratch_dir):
     late = flights.where(F.col("LOADED_AT") > records.month_close(30)).count()
     assert 0 < late
     assert got.agg(F.sum("flights")).first()[0] == flights.count() - late
+
+
+def test_labelled_query_returns_its_records_and_resumes(spark, scratch_dir):
+    src = folder("odd")
+    for _ in range(2):
+        assert_same_rows(star_folder.flights_labelled_stream(spark, src, scratch_dir),
+                         duck(ORACLES["flights_labelled"], src))
