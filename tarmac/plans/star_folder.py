@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tarmac.operators.incremental import DailyCountsTable, landed_between, utc_day_number
 from tarmac.operators.lookups import Dimension
-from tarmac.plans import audits, jobs, reports, views
+from tarmac.plans import audits, jobs, reports, trends, views
 from tarmac.plans.profiles import DASHBOARD, WAREHOUSE
 from tarmac.schema import ALL, FLIGHT_COLUMNS
 from tarmac.sources import csv as csv_io
@@ -176,6 +176,29 @@ def busiest_routes(spark: SparkSession, folder: str) -> DataFrame:
     return reports.busiest_routes(s.flights(), s.airlines())
 
 
+def dashboard_cube(spark: SparkSession, folder: str) -> DataFrame:
+    s = StarFolder(spark, folder)
+    return trends.dashboard_cube(s.flights(), s.airlines(), s.airports())
+
+
+def delay_rate_history(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.delay_rate_history(StarFolder(spark, folder).flights())
+
+
+def aircraft_delay_chains(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.aircraft_delay_chains(StarFolder(spark, folder).flights())
+
+
+def route_reliability(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.route_reliability(StarFolder(spark, folder).flights())
+
+
+def arrival_delay_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecasts for the flights of 2016, with a model learned from the years before and stored."""
+    return trends.arrival_delay_forecast(spark, StarFolder(spark, folder).flights(),
+                                         new_run_dir(spark, "arrival_delay_model"))
+
+
 def landing_lag_by_file(spark: SparkSession, folder: str) -> DataFrame:
     return reports.landing_lag_by_file(StarFolder(spark, folder).flights())
 

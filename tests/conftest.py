@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import os
 import tempfile
-from datetime import datetime, timezone
+from datetime import date, datetime, time, timezone
 
 import duckdb
 import pandas as pd
@@ -72,6 +72,8 @@ def _norm(v):
         if v.tzinfo is not None:
             v = v.astimezone(timezone.utc).replace(tzinfo=None)
         return v.isoformat()
+    if isinstance(v, date):
+        return datetime.combine(v, time()).isoformat()
     if hasattr(v, "item"):
         v = v.item()
         return _norm(v)
