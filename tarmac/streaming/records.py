@@ -18,11 +18,9 @@
 ``monthly_counts_watermarked``
     Monthly counts per airline and origin that close.  A flight month stays
     open for ``allowance_days`` after it ends, measured on the landing time
-    (``LOADED_AT``); records landing later are dropped.  The watermark runs
-    on the month's close time, delayed by the allowance plus 32 days, so in a
-    stream that arrives in landing order it never drops a record the
-    landing rule keeps; it only tells Spark when a month is final, so the
-    month is written once (append mode) and its state is released.
+    (``LOADED_AT``); records landing later are dropped.  Counts are kept per month and
+   key in an upsert table; a month is final once any record has landed
+   after its close.
 """
 
 from __future__ import annotations

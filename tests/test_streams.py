@@ -56,7 +56,7 @@ def test_running_table_survives_restart(spark, scratch_dir, name, build, keys):
                          ckpt).awaitTermination()
     partial = running.read_upsert_table(spark, sink, keys)
     assert partial is not None and partial.count() > 0
-    # Restart on the same checkpoint after more files landed, one of them a repeat.
+    # Restart on the same checkpoint after more files landed.
     land_flight_chunks(src, landing, range(3, CHUNKS))
     running.start_upsert(build(read_flights_stream(spark, landing, 2)), keys, sink,
                          ckpt).awaitTermination()
