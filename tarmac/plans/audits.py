@@ -105,10 +105,24 @@ def route_list(flights: DataFrame) -> DataFrame:
 CORRECTABLE = [c for c in DELIVERED_COLUMNS if c not in FLIGHT_IDENTITY]
 
 
+def _with_differing_rows(flights: DataFrame, columns: list[str]) -> DataFrame:
+    """The flights of every identity whose rows are not all equal in ``columns``."""
+    # A hash passes over NULLs, so which columns are NULL is hashed too.
+    content = F.xxhash64(*columns, *[F.col(c).isNull() for c in columns])
+    keys = [f"_{c}" for c in FLIGHT_IDENTITY]
+    differing = (flights.select(*[F.col(c).alias(k) for c, k in zip(FLIGHT_IDENTITY, keys, strict=True)],
+                                content.alias("_content"))
+                 .groupBy(*keys).agg(F.min("_content").alias("_least"), F.max("_content").alias("_most"))
+                 .where("_least <> _most"))
+    return flights.join(differing, [F.col(c).eqNullSafe(F.col(k)) for c, k in zip(FLIGHT_IDENTITY, keys, strict=True)],
+                        "left_semi")
+
+
 def correction_audit(flights: DataFrame) -> DataFrame:
     """Flights delivered in more than one distinct version, and what the newest one changed.
 
-    Exact repeats collapse first (a distinct, combined map-side).  Per
+    A narrow aggregate first finds the identities whose rows differ, so only
+    their full rows go on.  Exact repeats collapse (a distinct).  Per
     identity (NULL equal to NULL): ``versions`` = distinct rows, the newest
     version is the greatest (LOADED_AT, then the other columns) and the
     previous one the greatest of the rest; ``changed`` lists, in delivery
@@ -119,7 +133,8 @@ def correction_audit(flights: DataFrame) -> DataFrame:
     """
     rest = [c for c in FLIGHT_COLUMNS if c not in FLIGHT_IDENTITY and c != "LOADED_AT"]
     version = F.struct(F.col("LOADED_AT"), *[F.col(c) for c in rest])
-    distinct = flights.select(*FLIGHT_IDENTITY, version.alias("v")).distinct()
+    distinct = (_with_differing_rows(flights, ["LOADED_AT", *rest])
+                .select(*FLIGHT_IDENTITY, version.alias("v")).distinct())
     top = (distinct.groupBy(*FLIGHT_IDENTITY)
            .agg(F.max("v").alias("latest"), F.count(F.lit(1)).alias("versions"))
            .where(F.col("versions") >= 2))

@@ -23,6 +23,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +33,19 @@ from tarmac.operators.lookups import Dimension
 from tarmac.plans import reports, views
 from tarmac.plans.profiles import DASHBOARD, WAREHOUSE
 from tarmac.schema import ALL, FLIGHT_COLUMNS
-from tarmac.sources.store import VersionedTable, store_table
+from tarmac.sources.store import SESSION_CATALOG, VersionedTable, store_table
+
+
+def dashboard_reports(flights: DataFrame, airlines: Dimension, airports: Dimension) -> dict[str, DataFrame]:
+    """The six dashboard reports by name."""
+    return {
+        "monthly_flights": reports.monthly_flights(flights, airlines, airports, DASHBOARD),
+        "delay_rate": reports.delay_rate(flights, airlines, DASHBOARD),
+        "delay_counts": reports.delay_counts(flights, airlines, DASHBOARD),
+        "cancellations": reports.cancellations(flights, airports, DASHBOARD),
+        "delay_causes": reports.delay_causes(flights, airports, DASHBOARD),
+        "unique_routes": reports.unique_routes(flights, airlines, DASHBOARD),
+    }
 
 
 @dataclass(frozen=True)
@@ -67,14 +80,8 @@ def dashboard_outputs(flights: DataFrame, airlines: Dimension, airports: Dimensi
     the same ``choices``).
     """
     subject = subject_choices or choices
-    out = DashboardOutputs()
+    out = DashboardOutputs(dashboard_reports(flights, airlines, airports))
     r = out.reports
-    r["monthly_flights"] = reports.monthly_flights(flights, airlines, airports, DASHBOARD)
-    r["delay_rate"] = reports.delay_rate(flights, airlines, DASHBOARD)
-    r["delay_counts"] = reports.delay_counts(flights, airlines, DASHBOARD)
-    r["cancellations"] = reports.cancellations(flights, airports, DASHBOARD)
-    r["delay_causes"] = reports.delay_causes(flights, airports, DASHBOARD)
-    r["unique_routes"] = reports.unique_routes(flights, airlines, DASHBOARD)
     if persist:
         for name in r:
             r[name] = r[name].persist(StorageLevel.MEMORY_AND_DISK)
@@ -134,6 +141,35 @@ def dashboard_job(spark: SparkSession, flights: DataFrame, airlines: Dimension,
     return spark.createDataFrame(counts, "output string, rows bigint")
 
 
+def csv_reports_job(spark: SparkSession, flights: DataFrame, airlines: Dimension, airports: Dimension,
+                    out_root: str, database: str = "flight_reports", catalog: str = SESSION_CATALOG) -> DataFrame:
+    """Compute the six dashboard reports, store each under a three-part name and list what is stored.
+
+    Returns one row per report row and measure: ``report``, ``airline``, ``airport``, ``year`` and
+    ``month`` (NULL where the report has no such column), ``measure`` and ``value``.  A rerun replaces
+    the stored tables.
+    """
+    built = dashboard_reports(flights, airlines, airports)
+
+    def store(name: str) -> DataFrame:
+        store_table(spark, built[name], database, name, out_root, catalog=catalog)
+        return _measures(spark.table(f"{catalog}.{database}.{name}"), name)
+
+    with ThreadPoolExecutor(max_workers=len(built)) as pool:
+        return reduce(DataFrame.unionByName, list(pool.map(store, built)))
+
+
+def _measures(report: DataFrame, name: str) -> DataFrame:
+    """One row per row and measure of a report, under columns that all reports share."""
+    subjects = {"airline": "string", "airport": "string", "year": "int", "month": "int"}
+    values = [c for c in report.columns if c not in subjects]
+    wide = report.select(F.lit(name).alias("report"),
+                         *[(F.col(c) if c in report.columns else F.lit(None)).cast(t).alias(c)
+                           for c, t in subjects.items()],
+                         *[F.col(c).cast("double").alias(c) for c in values])
+    return wide.unpivot(["report", *subjects], values, "measure", "value")
+
+
 def warehouse_reports(flights: DataFrame, airlines: Dimension,
                       airports: Dimension) -> dict[str, DataFrame]:
     """The six warehouse reports keyed by their stored table name."""

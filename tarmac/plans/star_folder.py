@@ -23,13 +23,20 @@ from pyspark.sql import functions as F
 
 from tarmac.operators.incremental import DailyCountsTable, landed_between, utc_day_number
 from tarmac.operators.lookups import Dimension
-from tarmac.plans import audits, jobs, reports, trends, views
+from tarmac.plans import audits, jobs, network, reports, trends, views
 from tarmac.plans.profiles import DASHBOARD, WAREHOUSE
 from tarmac.schema import ALL, FLIGHT_COLUMNS
 from tarmac.sources import csv as csv_io
-from tarmac.sources.landing import parse_deliveries
+from tarmac.sources.landing import Landing, parse_deliveries
 from tarmac.sources.store import BatchLog, new_run_dir, register_external
-from tarmac.sources.tables import read_airlines, read_airports, read_flights, read_parquet
+from tarmac.sources.tables import (
+    read_airlines,
+    read_airports,
+    read_dimension_csv,
+    read_flights,
+    read_parquet,
+    write_dimension_csv,
+)
 from tarmac.streaming import records, running
 from tarmac.streaming.sources import read_flights_stream, read_lines_stream
 
@@ -199,6 +206,10 @@ def arrival_delay_forecast(spark: SparkSession, folder: str) -> DataFrame:
                                          new_run_dir(spark, "arrival_delay_model"))
 
 
+def airport_importance(spark: SparkSession, folder: str) -> DataFrame:
+    return network.airport_importance(StarFolder(spark, folder).flights())
+
+
 def landing_lag_by_file(spark: SparkSession, folder: str) -> DataFrame:
     return reports.landing_lag_by_file(StarFolder(spark, folder).flights())
 
@@ -338,10 +349,14 @@ def airlines_csv_scan(spark: SparkSession, folder: str) -> DataFrame:
 def flight_csv_load(spark: SparkSession, folder: str) -> DataFrame:
     """Land the delivered CSV lines: store accepted rows and the quarantine, return the rows."""
     run = new_run_dir(spark, "flight_csv_load")
+    return _landed(spark, folder, run).accepted()
+
+
+def _landed(spark: SparkSession, folder: str, run: str) -> Landing:
+    """Parse the delivered lines once into ``run``, and store the quarantine beside them."""
     landing = parse_deliveries(StarFolder(spark, folder).flight_files()).stored(f"{run}/parsed")
-    landing.accepted().write.mode("errorifexists").parquet(f"{run}/accepted")
     landing.rejects().write.mode("errorifexists").parquet(f"{run}/rejects")
-    return spark.read.parquet(f"{run}/accepted")
+    return landing
 
 
 def flight_csv_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -354,9 +369,12 @@ def delivery_file_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 # Stored outputs and whole jobs.
 
-def flights_partitioned_write(spark: SparkSession, folder: str) -> DataFrame:
-    """Store flights partitioned by year and month; return the rows stored per partition."""
-    root = new_run_dir(spark, "flights_partitioned")
+def flights_partitioned_write(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Store flights partitioned by year and month; return the rows stored per partition.
+
+    ``store`` is the folder of an earlier run whose contents to replace; without it, a fresh one is made.
+    """
+    root = store or new_run_dir(spark, "flights_partitioned")
     _, path = jobs.write_flights_partitioned(StarFolder(spark, folder).flights(), root)
     return jobs.partition_row_counts(spark, path)
 
@@ -413,6 +431,20 @@ def dashboard_job(spark: SparkSession, folder: str) -> DataFrame:
                               subject_choices=subject)
 
 
+def csv_reports_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The dashboard reports from CSV deliveries: land them, compute and store the reports, list every figure.
+
+    The carrier and airport lists are delivered as one CSV file each and read back as text by header name.
+    Records that the landing rejects are set aside with a reason and reach no report.
+    """
+    s, run = StarFolder(spark, folder), new_run_dir(spark, "csv_reports")
+    for name in ("airlines", "airports"):
+        write_dimension_csv(spark, s.path(name), f"{run}/{name}")
+    return jobs.csv_reports_job(spark, _landed(spark, folder, run).accepted(),
+                                read_dimension_csv(spark, f"{run}/airlines", "AIRLINE"),
+                                read_dimension_csv(spark, f"{run}/airports", "AIRPORT"), f"{run}/reports")
+
+
 def warehouse_job(spark: SparkSession, folder: str, source_database: str = "flight_sources",
                   target_database: str = "flight_warehouse") -> DataFrame:
     """Register the folder's tables in the catalog, then run the warehouse job on them."""

@@ -37,7 +37,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.schema import DELIVERED_COLUMNS, TEXT_COLUMNS, delivered_type
-from tarmac.sources.store import cut_lineage
 
 INT_COLUMNS = [c for c in DELIVERED_COLUMNS if c not in TEXT_COLUMNS]
 
@@ -104,13 +103,14 @@ class Landing:
 
     parsed: DataFrame
 
-    def stored(self, scratch: str | None = None) -> "Landing":
-        """The same landing with the parse materialised once in shared storage.
+    def stored(self, path: str) -> "Landing":
+        """The same landing with the parse written once to ``path``, in one folder per outcome.
 
-        Accepted rows, the quarantine and the audit then read the stored
-        parse instead of parsing the raw lines again for each.
+        Accepted rows, the quarantine and the audit then read only their
+        folders and columns instead of parsing the raw lines again for each.
         """
-        return Landing(cut_lineage(self.parsed, scratch))
+        self.parsed.write.mode("errorifexists").partitionBy("outcome").parquet(path)
+        return Landing(self.parsed.sparkSession.read.schema(self.parsed.schema).parquet(path))
 
     def accepted(self) -> DataFrame:
         """One typed row per accepted record: file_name, line_no and the 22 columns."""

@@ -34,6 +34,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+SESSION_CATALOG = "spark_catalog"
 
 
 def work_root(spark: SparkSession) -> str:
@@ -121,11 +122,13 @@ def _ident(name: str) -> str:
     return f"`{name}`"
 
 
-def publish_table(spark: SparkSession, database: str, table: str, path: str) -> None:
-    """Make catalog table ``database.table`` read the parquet folder ``path``."""
-    qualified = f"{_ident(database)}.{_ident(table)}"
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_ident(database)}")
-    if spark.catalog.tableExists(f"{database}.{table}"):
+def publish_table(spark: SparkSession, database: str, table: str, path: str,
+                  catalog: str = SESSION_CATALOG) -> None:
+    """Make table ``catalog.database.table`` read the parquet folder ``path``."""
+    schema = f"{_ident(catalog)}.{_ident(database)}"
+    qualified = f"{schema}.{_ident(table)}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {schema}")
+    if spark.catalog.tableExists(f"{catalog}.{database}.{table}"):
         spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{path}'")
         spark.sql(f"REFRESH TABLE {qualified}")
     else:
@@ -133,11 +136,12 @@ def publish_table(spark: SparkSession, database: str, table: str, path: str) ->
 
 
 def store_table(spark: SparkSession, df: DataFrame, database: str, table: str,
-                root: str, partition_by: list[str] | None = None) -> str:
+                root: str, partition_by: list[str] | None = None,
+                catalog: str = SESSION_CATALOG) -> str:
     """Store ``df`` as a new complete version under ``root``/``table`` and publish it by name."""
     vt = VersionedTable(spark, f"{root}/{table}")
     _, path = vt.commit(df, partition_by=partition_by, note=f"{database}.{table}")
-    publish_table(spark, database, table, path)
+    publish_table(spark, database, table, path, catalog)
     return path
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tarmac.operators.lookups import Dimension
 from tarmac.schema import FLIGHTS_SCHEMA
+from tarmac.sources.csv import csv_scan, write_csv
 
 STORED_ORDER = "_stored_order"
 
@@ -46,6 +47,25 @@ def read_dimension(spark: SparkSession, path: str, name: str, key: str = "IATA_C
     return Dimension(t, key=key, name=name, order=STORED_ORDER)
 
 
+def write_dimension_csv(spark: SparkSession, source: str, path: str) -> None:
+    """Deliver a parquet code-to-name table as one headered CSV file, rows in stored order."""
+    table = read_parquet(spark, source)
+    in_order = with_stored_order(table).coalesce(1).sortWithinPartitions(STORED_ORDER)
+    write_csv(in_order.select(table.columns), path, single_file=True)
+
+
+def read_dimension_csv(spark: SparkSession, path: str, name: str, key: str = "IATA_CODE") -> Dimension:
+    """A headered CSV code-to-name table as a ``Dimension``: text by header name, empty text is NULL.
+
+    Rows are ordered by file, by block within it and by position within the block.
+    """
+    order = F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+                     F.monotonically_increasing_id().alias("row"))
+    t = csv_scan(spark, path).select(F.nullif(F.col(key), F.lit("")).alias(key),
+                                     F.nullif(F.col(name), F.lit("")).alias(name), order.alias(STORED_ORDER))
+    return Dimension(t, key=key, name=name, order=STORED_ORDER)
+
+
 def read_airlines(spark: SparkSession, path: str) -> Dimension:
     """Carrier code to display name (IATA_CODE -> AIRLINE)."""
     return read_dimension(spark, path, "AIRLINE")
