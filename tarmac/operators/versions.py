@@ -8,16 +8,16 @@ combines versions on each partition before the shuffle and one identity
 with very many copies never lands whole in one task.
 
 ``LatestTable`` merges batches into a stored current table partitioned by
-period columns.  Only the partitions a batch touches are read and rewritten:
+period columns.  Only the partitions a batch touches are read, and each is
+written once:
 
-1. the touched partitions of the current table (found by a semi join on the
-   partition columns, which Spark prunes at the scan) are unioned with the
-   batch and reduced with ``latest_by_identity``;
-2. that result is staged in a fresh folder and recorded in a manifest under
-   the batch id, so a replay after a stop reuses it instead of recomputing
-   from a half-replaced table;
-3. the staged partitions replace the current ones by dynamic partition
-   overwrite, and the batch id is recorded as published.
+1. the touched partitions of the current table are unioned with the batch,
+   reduced with ``latest_by_identity`` and written to a folder of their own;
+2. one row in the log then makes that folder the current one of its periods.
+
+Readers take each period from the folder that the log names last, so they
+always see whole periods.  A merge stopped before its log row leaves only a
+folder that nobody reads, and its replay starts afresh.
 
 Merging is idempotent (a batch merged twice changes nothing) and an older
 version never replaces a newer one.
@@ -25,7 +25,7 @@ version never replaces a newer one.
 
 from __future__ import annotations
 
-import uuid
+import time
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_, or_
@@ -33,6 +33,9 @@ from operator import and_, or_
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+MERGE = "merge_number"
 
 
 def latest_by_identity(df: DataFrame, identity: list[str], order: str) -> DataFrame:
@@ -68,65 +71,55 @@ class LatestTable:
         except AnalysisException:
             return None
 
-    def _record(self, batch_id: int, stage: str, state: str) -> None:
-        row = self.spark.createDataFrame([(batch_id, stage, state)],
-                                         "batch_id long, stage string, state string")
+    def _commit(self, batch_id: int, number: int, schema: StructType) -> None:
+        """Log merge ``number`` with the periods it wrote."""
+        written = (self.spark.read.schema(schema).parquet(f"{self.current_path}/{MERGE}={number}")
+                   .select(*self.partition_by).distinct())
+        row = written.agg(F.collect_list(F.struct(*self.partition_by)).alias("periods")).select(
+            F.lit(batch_id).cast("long").alias("batch_id"), F.lit(number).cast("long").alias("merge"), "periods")
         row.coalesce(1).write.mode("append").parquet(self._log_path)
 
-    def read(self, schema=None) -> DataFrame | None:
-        """The current table, or None before the first merge.
+    def read(self, schema: StructType | None = None, periods: set[tuple] | None = None) -> DataFrame | None:
+        """The current table (or only the given ``periods`` of it), or None while it has no rows.
 
-        Passing the table's ``schema`` skips reading file footers to infer it.
+        Passing the table's ``schema`` skips reading file footers to infer it, and gives an empty
+        table instead of None.  Which merge holds each period is read from the log: as many values
+        as the calendar has periods.
         """
-        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        try:
-            return reader.parquet(self.current_path)
-        except AnalysisException:
-            return None
+        log = self._log()
+        newest = [] if log is None else (log.select("merge", F.explode("periods").alias("period")).groupBy("period")
+                                         .agg(F.max("merge").alias("merge")).collect())
+        newest = [r for r in newest if periods is None or tuple(r["period"]) in periods]
+        if not newest:
+            return None if schema is None else self.spark.createDataFrame([], schema)
+        reader = self.spark.read.option("basePath", self.current_path)
+        reader = reader if schema is None else reader.schema(schema)
+        stored = reader.parquet(*[f"{self.current_path}/{MERGE}={n}" for n in sorted({r["merge"] for r in newest})])
+        current = reduce(or_, [reduce(and_, [F.col(c).eqNullSafe(F.lit(r["period"][c])) for c in self.partition_by],
+                                      F.col(MERGE) == r["merge"]) for r in newest])
+        return stored.where(current).drop(MERGE)
 
     def merge(self, batch: DataFrame, batch_id: int) -> bool:
-        """Merge one batch; returns False when the batch was already published."""
+        """Merge one batch; returns False when the batch was already merged."""
         log = self._log()
-        staged = None
-        if log is not None:
-            mine = log.where(F.col("batch_id") == batch_id).collect()
-            if any(r["state"] == "published" for r in mine):
-                return False
-            staged = next((r["stage"] for r in mine if r["state"] == "staged"), None)
-        if staged is None:
-            staged = self._stage(batch, batch_id)
-        (self.spark.read.schema(batch.schema).parquet(staged)
-            .hint("rebalance", *self.partition_by)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*self.partition_by).parquet(self.current_path))
-        self._record(batch_id, staged, "published")
+        if log is not None and log.where(F.col("batch_id") == batch_id).limit(1).count():
+            return False
+        old = self.touched(batch)
+        versions = batch if old is None else old.unionByName(batch)
+        number = time.time_ns()
+        (latest_by_identity(versions, self.identity, self.order).hint("rebalance", *self.partition_by)
+            .write.mode("errorifexists").partitionBy(*self.partition_by)
+            .parquet(f"{self.current_path}/{MERGE}={number}"))
+        self._commit(batch_id, number, batch.schema)
         return True
 
     def touched(self, batch: DataFrame) -> DataFrame | None:
-        """The current rows in the partitions ``batch`` touches (None before the first merge).
+        """The current rows in the periods ``batch`` touches (None before the first merge).
 
-        A semi join on the partition columns: Spark prunes the scan of the
-        current table to those partitions at run time (dynamic partition
-        pruning), so a merge reads only the periods the batch falls in.
+        The batch's periods, as few as the calendar has, become a filter on the partition
+        columns, so a merge reads only their folders.
         """
-        current = self.read(batch.schema)
-        if current is None:
+        if self._log() is None:
             return None
-        periods = batch.select(*self.partition_by).distinct()
-        touched = current.join(periods, self.partition_by, "left_semi")
-        # An equality join never matches NULL, so partitions of a NULL period are found on their own.
-        unknown = reduce(or_, [F.col(c).isNull() for c in self.partition_by])
-        same = reduce(and_, [F.col(f"c.{c}").eqNullSafe(F.col(f"p.{c}")) for c in self.partition_by])
-        null_periods = current.where(unknown).alias("c").join(periods.where(unknown).alias("p"), same, "left_semi")
-        return touched.select(*batch.columns).unionByName(null_periods.select(*batch.columns))
-
-    def _stage(self, batch: DataFrame, batch_id: int) -> str:
-        old = self.touched(batch)
-        versions = batch if old is None else old.unionByName(batch)
-        merged = latest_by_identity(versions, self.identity, self.order)
-        stage = f"{self.root}/_staged/batch-{batch_id:010d}-{uuid.uuid4().hex[:8]}"
-        (merged.hint("rebalance", *self.partition_by).write.mode("errorifexists")
-            .partitionBy(*self.partition_by).parquet(stage))
-        self._record(batch_id, stage, "staged")
-        return stage
+        periods = {tuple(r) for r in batch.select(*self.partition_by).distinct().collect()}
+        return self.read(batch.schema, periods).select(*batch.columns)

@@ -21,7 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.operators.incremental import DailyCountsTable, landed_between, utc_day_number
+from tarmac.operators.incremental import DailyCountsTable
 from tarmac.operators.lookups import Dimension
 from tarmac.plans import audits, jobs, network, reports, trends, views
 from tarmac.plans.profiles import DASHBOARD, WAREHOUSE
@@ -379,21 +379,12 @@ def flights_partitioned_write(spark: SparkSession, folder: str, store: str | Non
     return jobs.partition_row_counts(spark, path)
 
 
-def flights_latest_version(spark: SparkSession, folder: str, days_per_batch: int = 366
-                           ) -> DataFrame:
-    """Merge the flights into a current table in landing order, ``days_per_batch`` landing days a batch."""
+def flights_latest_version(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge all landed flights into a current table: the newest version of each flight."""
     flights = StarFolder(spark, folder).flights()
     table = records.latest_table(spark, new_run_dir(spark, "flights_latest"))
-    span = flights.agg(F.min(utc_day_number("LOADED_AT")), F.max(utc_day_number("LOADED_AT"))).first()
-    if span[0] is not None:
-        starts = range(span[0], span[1] + 1, days_per_batch)
-        for i, first in enumerate(starts):
-            batch = flights.where(landed_between("LOADED_AT", first, first + days_per_batch - 1))
-            table.merge(batch, i)
-    current = table.read(flights.schema)
-    if current is None:
-        return spark.createDataFrame([], flights.schema)
-    return current.select(*FLIGHT_COLUMNS)
+    table.merge(flights, 0)
+    return table.read(flights.schema).select(*FLIGHT_COLUMNS)
 
 
 def monthly_flights_merge(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
@@ -516,7 +507,7 @@ def flights_latest_stream(spark: SparkSession, folder: str, run: str | None = No
     q = records.start_latest(read_flights_stream(spark, s.path("flights")), f"{run}/table",
                              f"{run}/checkpoint")
     q.awaitTermination()
-    return records.latest_table(spark, f"{run}/table").read().select(*FLIGHT_COLUMNS)
+    return records.latest_table(spark, f"{run}/table").read(s.flights().schema).select(*FLIGHT_COLUMNS)
 
 
 def monthly_flights_watermarked(spark: SparkSession, folder: str,

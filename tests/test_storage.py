@@ -174,11 +174,13 @@ def test_merge_reads_only_touched_partitions(spark, scratch_dir):
     table = _latest_table(spark, f"{scratch_dir}/cur")
     table.merge(flights, 0)
     batch = flights.where(landed_between("LOADED_AT", 16800, 16830))
-    plan = table.touched(batch)._jdf.queryExecution().executedPlan().toString()
-    assert "dynamicpruningexpression" in plan
+    touched = table.touched(batch)._jdf.queryExecution()
+    touched.toRdd().count()
+    scan = touched.executedPlan().collectLeaves().head()
     months = {(r.YEAR, r.MONTH) for r in batch.select("YEAR", "MONTH").distinct().collect()}
     assert {(r.YEAR, r.MONTH) for r in table.touched(batch).select("YEAR", "MONTH")
             .distinct().collect()} == months
+    assert scan.metrics().apply("numPartitions").value() == len(months) < 36
 
 
 def test_rows_landing_later_on_the_newest_day_are_counted(spark, scratch_dir):
@@ -200,6 +202,25 @@ def test_merge_keeps_stored_rows_of_a_null_period(spark, scratch_dir):
     assert sorted(r["id"] for r in table.read().collect()) == [1, 2, 3]
 
 
+def test_merge_stopped_before_its_log_row_is_replayed_whole(spark, scratch_dir, monkeypatch):
+    flights = StarFolder(spark, folder("odd")).flights()
+    early, late = flights.where("YEAR = 2014"), flights.where("YEAR >= 2014")
+    table = _latest_table(spark, f"{scratch_dir}/cur")
+    table.merge(early, 0)
+    before = rows(_current(table))
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(LatestTable, "_commit", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            table.merge(late, 1)
+    assert rows(_current(table)) == before
+    assert table.merge(late, 1)
+    assert rows(_current(table)) == rows(latest_by_identity(late, FLIGHT_IDENTITY, "LOADED_AT"))
+
+
 def test_merged_counts_resume_from_a_given_folder(spark, scratch_dir):
     first = rows(star_folder.monthly_flights_merge(spark, folder("sf0.001"), f"{scratch_dir}/m"))
     assert first == rows(star_folder.monthly_flights_merge(spark, folder("sf0.001"), f"{scratch_dir}/m"))
