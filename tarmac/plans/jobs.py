@@ -1,8 +1,8 @@
 """Whole runs: the dashboard job, the warehouse job and the partitioned flights store.
 
 Dashboard job
-    Reads the three inputs by column name, builds the two code-to-name
-    lookups once, lists the four filter choices, computes each of the six
+    Reads the three inputs by column name, scans the flights once into counts
+    per month and route, lists the four filter choices, computes each of the six
     reports once (persisted) and serves the nine views from those results.
     Every report is materialised before anything is stored, so a failing
     report (such as an unknown cancellation reason) stops the run before any
@@ -11,6 +11,7 @@ Dashboard job
 
 Warehouse job
     Reads the inputs as catalog tables, computes the six warehouse reports
+    from one scan of the flights
     and stores each under its table name, replacing earlier contents, then
     reads each stored table back whole.
 
@@ -21,7 +22,9 @@ Partitioned flights
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -31,21 +34,20 @@ from pyspark.sql import functions as F
 
 from tarmac.operators.lookups import Dimension
 from tarmac.plans import reports, views
-from tarmac.plans.profiles import DASHBOARD, WAREHOUSE
+from tarmac.plans.profiles import DASHBOARD, WAREHOUSE, Profile
 from tarmac.schema import ALL, FLIGHT_COLUMNS
 from tarmac.sources.store import SESSION_CATALOG, VersionedTable, store_table
 
 
-def dashboard_reports(flights: DataFrame, airlines: Dimension, airports: Dimension) -> dict[str, DataFrame]:
-    """The six dashboard reports by name."""
-    return {
-        "monthly_flights": reports.monthly_flights(flights, airlines, airports, DASHBOARD),
-        "delay_rate": reports.delay_rate(flights, airlines, DASHBOARD),
-        "delay_counts": reports.delay_counts(flights, airlines, DASHBOARD),
-        "cancellations": reports.cancellations(flights, airports, DASHBOARD),
-        "delay_causes": reports.delay_causes(flights, airports, DASHBOARD),
-        "unique_routes": reports.unique_routes(flights, airlines, DASHBOARD),
-    }
+@contextmanager
+def counted_once(flights: DataFrame, profile: Profile) -> Iterator[DataFrame]:
+    """The counts that all reports share, from one scan of the flights and kept while they are in use."""
+    counts = reports.route_months(flights, profile).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        counts.count()
+        yield counts
+    finally:
+        counts.unpersist()
 
 
 @dataclass(frozen=True)
@@ -68,11 +70,13 @@ class DashboardOutputs:
         return {**self.reports, **self.choices, **self.views}
 
 
-def dashboard_outputs(flights: DataFrame, airlines: Dimension, airports: Dimension,
+def dashboard_outputs(counts: DataFrame, airlines: Dimension, airports: Dimension,
                       choices: DashboardChoices, airline_view: str, airport_view: str,
                       persist: bool = True,
                       subject_choices: DashboardChoices | None = None) -> DashboardOutputs:
-    """Build every dashboard output lazily; reports are persisted once when ``persist``.
+    """Build every dashboard output lazily from the flights' ``route_months``.
+
+    Reports are persisted once when ``persist``.
 
     ``choices`` filter the monthly view; ``airline_view`` and ``airport_view``
     are the carrier and airport chosen for the two single-subject monthly
@@ -80,15 +84,15 @@ def dashboard_outputs(flights: DataFrame, airlines: Dimension, airports: Dimensi
     the same ``choices``).
     """
     subject = subject_choices or choices
-    out = DashboardOutputs(dashboard_reports(flights, airlines, airports))
+    out = DashboardOutputs(reports.six_reports(counts, airlines, airports, DASHBOARD))
     r = out.reports
     if persist:
         for name in r:
             r[name] = r[name].persist(StorageLevel.MEMORY_AND_DISK)
 
     c = out.choices
-    c["year_choices"] = views.year_choices(flights)
-    c["month_choices"] = views.month_choices(flights)
+    c["year_choices"] = views.year_choices(counts)
+    c["month_choices"] = views.month_choices(counts)
     c["airline_choices"] = views.airline_choices(airlines)
     c["airport_choices"] = views.airport_choices(airports)
 
@@ -122,23 +126,24 @@ def dashboard_job(spark: SparkSession, flights: DataFrame, airlines: Dimension,
     are stored concurrently as separate Spark jobs, ``parallel_writes`` at a
     time; each is counted back from storage.
     """
-    outputs = dashboard_outputs(flights, airlines, airports, choices, airline_view, airport_view,
-                                subject_choices=subject_choices)
 
     def store(item):
         name, df = item
         path = store_table(spark, df, database, name, out_root)
         return name, spark.read.parquet(path).count()
 
-    try:
-        with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
-            list(pool.map(lambda df: df.count(), outputs.reports.values()))
-        with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
-            counts = list(pool.map(store, outputs.all().items()))
-    finally:
-        for df in outputs.reports.values():
-            df.unpersist()
-    return spark.createDataFrame(counts, "output string, rows bigint")
+    with counted_once(flights, DASHBOARD) as counts:
+        outputs = dashboard_outputs(counts, airlines, airports, choices, airline_view, airport_view,
+                                    subject_choices=subject_choices)
+        try:
+            with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
+                list(pool.map(lambda df: df.count(), outputs.reports.values()))
+            with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
+                stored = list(pool.map(store, outputs.all().items()))
+        finally:
+            for df in outputs.reports.values():
+                df.unpersist()
+    return spark.createDataFrame(stored, "output string, rows bigint")
 
 
 def csv_reports_job(spark: SparkSession, flights: DataFrame, airlines: Dimension, airports: Dimension,
@@ -149,14 +154,15 @@ def csv_reports_job(spark: SparkSession, flights: DataFrame, airlines: Dimension
     ``month`` (NULL where the report has no such column), ``measure`` and ``value``.  A rerun replaces
     the stored tables.
     """
-    built = dashboard_reports(flights, airlines, airports)
 
-    def store(name: str) -> DataFrame:
-        store_table(spark, built[name], database, name, out_root, catalog=catalog)
+    def store(item: tuple[str, DataFrame]) -> DataFrame:
+        name, report = item
+        store_table(spark, report, database, name, out_root, catalog=catalog)
         return _measures(spark.table(f"{catalog}.{database}.{name}"), name)
 
-    with ThreadPoolExecutor(max_workers=len(built)) as pool:
-        return reduce(DataFrame.unionByName, list(pool.map(store, built)))
+    with counted_once(flights, DASHBOARD) as counts, ThreadPoolExecutor(max_workers=6) as pool:
+        built = reports.six_reports(counts, airlines, airports, DASHBOARD)
+        return reduce(DataFrame.unionByName, list(pool.map(store, built.items())))
 
 
 def _measures(report: DataFrame, name: str) -> DataFrame:
@@ -170,18 +176,14 @@ def _measures(report: DataFrame, name: str) -> DataFrame:
     return wide.unpivot(["report", *subjects], values, "measure", "value")
 
 
-def warehouse_reports(flights: DataFrame, airlines: Dimension,
-                      airports: Dimension) -> dict[str, DataFrame]:
-    """The six warehouse reports keyed by their stored table name."""
-    return {
-        "FLIGHTS_BY_AIRLINE_AIRPORT_MONTHLY": reports.monthly_flights(flights, airlines, airports,
-                                                                      WAREHOUSE),
-        "ON_TIME_PERCENTAGE_PER_AIRLINE": reports.delay_rate(flights, airlines, WAREHOUSE),
-        "AIRLINES_MOST_DELAYS": reports.delay_counts(flights, airlines, WAREHOUSE),
-        "CANCELLATION_REASONS_BY_AIRPORT": reports.cancellations(flights, airports, WAREHOUSE),
-        "DELAY_REASONS_BY_AIRPORT": reports.delay_causes(flights, airports, WAREHOUSE),
-        "AIRLINES_DISTINCT_ROUTES": reports.unique_routes(flights, airlines, WAREHOUSE),
-    }
+WAREHOUSE_TABLES = {
+    "monthly_flights": "FLIGHTS_BY_AIRLINE_AIRPORT_MONTHLY",
+    "delay_rate": "ON_TIME_PERCENTAGE_PER_AIRLINE",
+    "delay_counts": "AIRLINES_MOST_DELAYS",
+    "cancellations": "CANCELLATION_REASONS_BY_AIRPORT",
+    "delay_causes": "DELAY_REASONS_BY_AIRPORT",
+    "unique_routes": "AIRLINES_DISTINCT_ROUTES",
+}
 
 
 def warehouse_job(spark: SparkSession, source_database: str, target_database: str,
@@ -195,14 +197,15 @@ def warehouse_job(spark: SparkSession, source_database: str, target_database: st
     flights = spark.table(f"{source_database}.flights")
     airlines = Dimension(spark.table(f"{source_database}.airlines"), "IATA_CODE", "AIRLINE")
     airports = Dimension(spark.table(f"{source_database}.airports"), "IATA_CODE", "AIRPORT")
+
     def store(item):
-        table, df = item
+        table, df = WAREHOUSE_TABLES[item[0]], item[1]
         store_table(spark, df, target_database, table, out_root)
         return table, spark.table(f"{target_database}.{table}").count()
 
-    with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
-        counts = list(pool.map(store, warehouse_reports(flights, airlines, airports).items()))
-    return spark.createDataFrame(counts, "table_name string, rows bigint")
+    with counted_once(flights, WAREHOUSE) as counts, ThreadPoolExecutor(max_workers=parallel_writes) as pool:
+        stored = list(pool.map(store, reports.six_reports(counts, airlines, airports, WAREHOUSE).items()))
+    return spark.createDataFrame(stored, "table_name string, rows bigint")
 
 
 def write_flights_partitioned(flights: DataFrame, root: str) -> tuple[int, str]:

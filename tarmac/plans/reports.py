@@ -54,7 +54,11 @@ def _label(df: DataFrame, code: str, dim: Dimension, out: str, profile: Profile)
 def monthly_flights(flights: DataFrame, airlines: Dimension, airports: Dimension,
                     profile: Profile = DASHBOARD) -> DataFrame:
     """Flights per year, month, airline and origin airport, labelled with both names."""
-    counts = grouped_count(flights, ["YEAR", "MONTH", "AIRLINE", "ORIGIN_AIRPORT"])
+    return _named_months(grouped_count(flights, ["YEAR", "MONTH", "AIRLINE", "ORIGIN_AIRPORT"]),
+                         airlines, airports, profile)
+
+
+def _named_months(counts: DataFrame, airlines: Dimension, airports: Dimension, profile: Profile) -> DataFrame:
     labelled = star_labels(counts, [("AIRLINE", airlines, "airline"),
                                     ("ORIGIN_AIRPORT", airports, "airport")],
                            keep_unknown=profile.keep_unknown_codes)
@@ -77,7 +81,10 @@ def delay_rate(flights: DataFrame, airlines: Dimension, profile: Profile = DASHB
     """
     year = profile.delay_rate_year if year is _UNSET else year
     src = flights if year is None else flights.where(F.col("YEAR") == F.lit(year))
-    counts = _late_counts(src, ["AIRLINE"], profile.late_rule())
+    return _named_rates(_late_counts(src, ["AIRLINE"], profile.late_rule()), airlines, profile)
+
+
+def _named_rates(counts: DataFrame, airlines: Dimension, profile: Profile) -> DataFrame:
     labelled = _label(counts, "AIRLINE", airlines, "airline", profile)
     return labelled.select("airline", "delayed", "flights",
                            safe_ratio("delayed", "flights").alias("delay_fraction"))
@@ -91,12 +98,14 @@ def delay_counts(flights: DataFrame, airlines: Dimension,
     unknown codes) merge, and airlines without late flights are absent.
     Warehouse: per listed code with zeros kept, largest first.
     """
-    late = profile.late_rule()
+    return _named_delays(flights.groupBy("AIRLINE").agg(F.count_if(profile.late_rule()).alias("delayed")),
+                         airlines, profile)
+
+
+def _named_delays(per_code: DataFrame, airlines: Dimension, profile: Profile) -> DataFrame:
     if profile.delay_counts_by_name:
-        per_code = grouped_count(flights.where(late), ["AIRLINE"], out="delayed")
-        labelled = label_with_default(per_code, "AIRLINE", airlines, "airline")
+        labelled = label_with_default(per_code.where("delayed > 0"), "AIRLINE", airlines, "airline")
         return labelled.groupBy("airline").agg(F.sum("delayed").cast("bigint").alias("delayed"))
-    per_code = flights.groupBy("AIRLINE").agg(F.count_if(late).alias("delayed"))
     out = _label(per_code, "AIRLINE", airlines, "airline", profile).select("airline", "delayed")
     return out.orderBy(F.desc("delayed")) if profile.sort_rankings else out
 
@@ -145,6 +154,47 @@ def unique_routes(flights: DataFrame, airlines: Dimension,
     return out.orderBy(F.desc("unique_routes")) if profile.sort_rankings else out
 
 
+# All six reports from one scan.
+
+def route_months(flights: DataFrame, profile: Profile = DASHBOARD) -> DataFrame:
+    """Everything that the six reports count, per month, airline and route: one scan serves them all."""
+    reason = F.col("CANCELLATION_REASON")
+    if profile.exact_reasons:
+        cancelled = [F.count_if(reason == F.lit(code)).alias(name) for code, name in REASON_CLASSES.items()]
+    else:
+        cls = F.when(non_empty(reason), reason_class_by_first_letter("CANCELLATION_REASON"))
+        cancelled = [F.count_if(cls == F.lit(name)).alias(name) for name in REASON_COLUMNS]
+    return flights.groupBy("YEAR", "MONTH", "AIRLINE", "ORIGIN_AIRPORT", "DESTINATION_AIRPORT").agg(
+        F.count(F.lit(1)).alias("flights"), F.count_if(profile.late_rule()).alias("delayed"),
+        F.count_if(non_empty(reason)).alias("cancelled"), *cancelled,
+        *[F.sum(c).alias(out) for c, out in CAUSE_OUTPUT.items()])
+
+
+def six_reports(counts: DataFrame, airlines: Dimension, airports: Dimension,
+                profile: Profile = DASHBOARD) -> dict[str, DataFrame]:
+    """The six reports by name, from the ``route_months`` of the same profile."""
+
+    def total(keys: list[str], measures: list[str], source: DataFrame = counts) -> DataFrame:
+        return source.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures])
+
+    year = profile.delay_rate_year
+    of_year = counts if year is None else counts.where(F.col("YEAR") == F.lit(year))
+    cancelled = total(["ORIGIN_AIRPORT"], ["cancelled", *REASON_COLUMNS])
+    if not profile.exact_reasons:
+        cancelled = cancelled.where("cancelled > 0")
+    return {
+        "monthly_flights": _named_months(total(["YEAR", "MONTH", "AIRLINE", "ORIGIN_AIRPORT"], ["flights"]),
+                                         airlines, airports, profile),
+        "delay_rate": _named_rates(total(["AIRLINE"], ["delayed", "flights"], of_year), airlines, profile),
+        "delay_counts": _named_delays(total(["AIRLINE"], ["delayed"]), airlines, profile),
+        "cancellations": _label(cancelled, "ORIGIN_AIRPORT", airports, "airport", profile).select(
+            "airport", "cancelled", *REASON_COLUMNS),
+        "delay_causes": _label(total(["ORIGIN_AIRPORT"], list(CAUSE_OUTPUT.values())), "ORIGIN_AIRPORT", airports,
+                               "airport", profile).select("airport", *CAUSE_OUTPUT.values()),
+        "unique_routes": unique_routes(counts, airlines, profile),
+    }
+
+
 # Further reports over the same star schema.
 
 def airport_delay_rate(flights: DataFrame, airports: Dimension) -> DataFrame:

@@ -10,13 +10,26 @@ from pyspark.sql import functions as F
 
 from conftest import folder
 from tarmac.operators.lookups import Dimension
-from tarmac.plans import audits, jobs, star_folder
+from tarmac.plans import audits, jobs, reports, star_folder
+from tarmac.plans.profiles import DASHBOARD, WAREHOUSE
 from tarmac.schema import FLIGHT_COLUMNS, FLIGHTS_SCHEMA
 from tarmac.sources.tables import read_dimension_csv, write_dimension_csv
 
 SUBJECTS = ["airline", "airport", "year", "month"]
 
 
+def each_report(flights, airlines, airports, profile):
+    """The six reports, each computed from the flights on its own."""
+    return {
+        "monthly_flights": reports.monthly_flights(flights, airlines, airports, profile),
+        "delay_rate": reports.delay_rate(flights, airlines, profile),
+        "delay_counts": reports.delay_counts(flights, airlines, profile),
+        "cancellations": reports.cancellations(flights, airports, profile),
+        "delay_causes": reports.delay_causes(flights, airports, profile),
+        "unique_routes": reports.unique_routes(flights, airlines, profile),
+    }
+
+
 def listed(name, report):
     """One tuple per report row and measure."""
     for row in report.collect():
@@ -34,14 +47,25 @@ def test_reports_from_csv_equal_reports_from_parquet(spark, data):
     def empty_is_null(dim):
         return Dimension(dim.table.withColumn(dim.name, F.nullif(dim.name, F.lit(""))), dim.key, dim.name, dim.order)
 
-    reports = jobs.dashboard_reports(star_folder.flight_csv_load(spark, path), empty_is_null(s.airlines()),
-                                     empty_is_null(s.airports()))
-    expected = Counter(row for name, report in reports.items() for row in listed(name, report))
+    built = each_report(star_folder.flight_csv_load(spark, path), empty_is_null(s.airlines()),
+                        empty_is_null(s.airports()), DASHBOARD)
+    expected = Counter(row for name, report in built.items() for row in listed(name, report))
     for _ in range(2):  # a rerun replaces what is stored
         got = star_folder.csv_reports_job(spark, path)
         assert got.columns == ["report", *SUBJECTS, "measure", "value"]
         assert Counter(map(tuple, got.collect())) == expected
-    assert spark.table("spark_catalog.flight_reports.delay_rate").count() == reports["delay_rate"].count()
+    assert spark.table("spark_catalog.flight_reports.delay_rate").count() == built["delay_rate"].count()
+
+
+@pytest.mark.parametrize("data", ["sf0.001", "odd"])
+@pytest.mark.parametrize("profile", [DASHBOARD, WAREHOUSE], ids=lambda p: p.name)
+def test_reports_from_shared_counts_equal_reports_on_their_own(spark, data, profile):
+    s = star_folder.StarFolder(spark, folder(data))
+    with jobs.counted_once(s.flights(), profile) as counts:
+        shared = reports.six_reports(counts, s.airlines(), s.airports(), profile)
+        for name, alone in each_report(s.flights(), s.airlines(), s.airports(), profile).items():
+            assert shared[name].schema.simpleString() == alone.schema.simpleString()
+            assert Counter(map(tuple, shared[name].collect())) == Counter(map(tuple, alone.collect())), name
 
 
 def test_csv_dimension_keeps_order_spaces_and_quotes(spark, scratch_dir):

@@ -54,9 +54,8 @@ def test_warehouse_job_replaces_tables_on_rerun(spark):
     first = {r.table_name: r.rows for r in star_folder.warehouse_job(spark, path).collect()}
     second = {r.table_name: r.rows for r in star_folder.warehouse_job(spark, path).collect()}
     assert first == second and len(first) == 6
-    s = StarFolder(spark, path)
-    computed = jobs.warehouse_reports(s.flights(), s.airlines(), s.airports())
-    for table, df in computed.items():
+    for name, table in jobs.WAREHOUSE_TABLES.items():
+        df = getattr(star_folder, f"{name}_warehouse")(spark, path)
         stored = spark.table(f"flight_warehouse.{table}")
         assert stored.columns == df.columns
         assert rows(stored) == rows(df)
