@@ -1,7 +1,9 @@
 """Packing documents into training sequences, each filled with lexically close neighbours.
 
-Documents are taken in shards.  A shard has an inverted index from token ids
-to documents, weighted by BM25 with document frequencies of the whole corpus.
+Documents of the whole corpus are put in order of their heaviest BM25 terms, so
+that those with the same rare words lie together wherever they were read, and
+are then taken in shards.  A shard has an inverted index from token ids to
+documents, weighted by BM25 with document frequencies of the whole corpus.
 A sequence starts with a seed document; the index then returns the seed's best
 neighbours that are still unused, and they follow one after another until the
 window is full.  The document that meets the end of the window is cut there and
@@ -18,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +28,8 @@ from tarmac.llm.storage import stored
 
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 SHARD_TOKENS = 1 << 19
+HEAVY_TERMS = 4
+SATURATION, BY_LENGTH = 1.2, 0.75
 
 
 @lru_cache(maxsize=2)
@@ -74,8 +79,8 @@ def with_tokens(docs: DataFrame, tokenizer_path: str, end_id: int = 1, width: st
         encode, f"id {docs.schema['id'].dataType.simpleString()}, tokens binary")
 
 
-def _rarity(tokens: DataFrame, width: str) -> tuple[np.ndarray, float]:
-    """The BM25 weight of each token id over all documents, and the mean document length.
+def _rarity(tokens: DataFrame, width: str) -> tuple[np.ndarray, float, np.ndarray]:
+    """The BM25 weight of each token id, the mean document length, and which ids several documents have.
 
     Each task sends one row per token id it met, so the driver receives at most the vocabulary.
     """
@@ -100,14 +105,62 @@ def _rarity(tokens: DataFrame, width: str) -> tuple[np.ndarray, float]:
     documents = max(1, totals.get(-1, 0))
     seen = np.zeros(int(token.max(initial=0)) + 1)
     seen[token[token >= 0]] = n[token >= 0]
-    return np.log1p((documents - seen + 0.5) / (seen + 0.5)).astype(np.float32), totals.get(-2, 0) / documents
+    rarity = np.log1p((documents - seen + 0.5) / (seen + 0.5)).astype(np.float32)
+    return rarity, totals.get(-2, 0) / documents, seen > 1
+
+
+def heaviest(documents: list[np.ndarray], rarity: np.ndarray, mean_length: float, shared: np.ndarray) -> np.ndarray:
+    """The ``HEAVY_TERMS`` tokens of each document with the highest BM25 weights, the heaviest first.
+
+    Tokens that no other document has are passed over; 0 stands for each one missing, else the id plus 1.
+    """
+    lengths = np.array([len(d) for d in documents])
+    pairs = np.concatenate(documents).astype(np.int64)
+    pairs += np.repeat(np.arange(len(documents)) * len(rarity), lengths)
+    pairs, times = np.unique(pairs, return_counts=True)
+    document, token = np.divmod(pairs, len(rarity))
+    pressure = SATURATION * (1 - BY_LENGTH + BY_LENGTH * lengths / mean_length)
+    weight = (rarity[token] * times / (times + pressure[document])).astype(np.float32)
+    # Positive floats keep their order when their bits are read as whole numbers.
+    ranked = np.where(shared[token], weight.view(np.int32).astype(np.int64) << 32 | token + 1, 0)
+    begin = np.searchsorted(document, np.arange(len(documents)))
+    out = np.zeros((len(documents), HEAVY_TERMS), np.int64)
+    for k in range(HEAVY_TERMS):
+        best = np.maximum.reduceat(ranked, begin)
+        out[:, k] = best & 0xFFFFFFFF
+        ranked[ranked == best[document]] = 0
+    return out
+
+
+def _close_together(tokens: DataFrame, rarity: Broadcast, width: str) -> DataFrame:
+    """``tokens`` in order of their documents' heaviest terms, over all tasks.
+
+    Documents with equal terms are ordered by a number of their own, so that even a term or a text that
+    very many have is shared out among tasks.
+    """
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        row = TaskContext.get().partitionId() << 40
+        for batch in batches:
+            for at in range(0, len(batch), 256):
+                part = batch.slice(at, 256)
+                terms = heaviest([np.frombuffer(v, width) for v in part.column(1).to_pylist()], *rarity.value)
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns, pa.array([t.tobytes() for t in terms.astype(">u4")], pa.binary()),
+                     pa.array(np.arange(row, row + len(part)))], names=["id", "tokens", "terms", "row"])
+                row += len(part)
+
+    kind = tokens.schema["id"].dataType.simpleString()
+    # Finding the bounds of the ranges computes the terms once more: less than a second copy of all tokens costs.
+    placed = tokens.mapInArrow(place, f"id {kind}, tokens binary, terms binary, row long")
+    return placed.repartitionByRange("terms", "row").sortWithinPartitions("terms", "row").select("id", "tokens")
 
 
 class Index:
     """An inverted BM25 index over the documents of one shard."""
 
     def __init__(self, documents: list[np.ndarray], rarity: np.ndarray, mean_length: float,
-                 saturation: float = 1.2, by_length: float = 0.75) -> None:
+                 saturation: float = SATURATION, by_length: float = BY_LENGTH) -> None:
         lengths = np.array([len(d) for d in documents])
         # Token and document share one number; 32 bits sort faster where they are enough.
         kind = np.uint32 if len(rarity) * len(documents) < 1 << 32 else np.int64
@@ -193,6 +246,9 @@ def packed(docs: DataFrame, tokenizer_path: str, window: int = 2048, end_id: int
     Only the last sequences of a task are shorter than the window; their lengths are powers of two, for
     which no padding is needed.  Null and empty texts consist of ``end_id`` alone.  Repeated rows are
     each packed.  An empty table gives an empty result.
+
+    Neighbours are looked for among the about ``shard_tokens`` tokens of documents whose heaviest terms
+    are nearest in order, out of all ``docs``.  A close document with other heaviest terms can be missed.
     """
     source = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     kind = source.schema["id"].dataType.simpleString()
@@ -203,7 +259,7 @@ def packed(docs: DataFrame, tokenizer_path: str, window: int = 2048, end_id: int
     shared = docs.sparkSession.sparkContext.broadcast(_rarity(tokens, width))
 
     def arrange(ids: list[pa.Array], documents: list[np.ndarray], sequence: int) -> tuple[pa.RecordBatch, int]:
-        pieces = pack(documents, Index(documents, *shared.value), window)
+        pieces = pack(documents, Index(documents, *shared.value[:2]), window)
         document, start, length, number, offset = (np.array(c, np.int64) for c in zip(*pieces, strict=True))
         parts = [documents[d][s : s + n].astype("<u4").tobytes() for d, s, n, _, _ in pieces]
         return pa.RecordBatch.from_arrays(
@@ -227,5 +283,6 @@ def packed(docs: DataFrame, tokenizer_path: str, window: int = 2048, end_id: int
         if documents:
             yield arrange(ids, documents, sequence)[0]
 
-    return tokens.mapInArrow(run, f"id {kind}, start long, length long, doc_tokens long, sequence_id long, "
-                                  "offset long, ids binary").withColumnRenamed("id", id_column)
+    return _close_together(tokens, shared, width).mapInArrow(
+        run, f"id {kind}, start long, length long, doc_tokens long, sequence_id long, "
+             "offset long, ids binary").withColumnRenamed("id", id_column)

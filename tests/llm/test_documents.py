@@ -126,6 +126,15 @@ def test_tokens_are_counted_and_packed_once(docs, texts):
     assert set(pieces["doc_id"]) == set(texts)
 
 
+def test_close_documents_share_a_sequence_wherever_they_lie(spark):
+    """Made-up prose: each text has one close copy, which comes 60 documents later."""
+    rows = [(i, " ".join([*words(70, 5000 + i % 60), *words(3, 6000 + i)])) for i in range(120)]
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartitionByRange(4, "doc_id")
+    pieces = packing.packed(table, TOKENIZER, window=1024, shard_tokens=5000).toPandas()
+    held = pieces.groupby("doc_id")["sequence_id"].agg(set)
+    assert sum(bool(held[i] & held[i + 60]) for i in range(60)) >= 45
+
+
 def test_mix_meets_targets(docs, texts):
     got = source_schedule.mixed_words(docs, most_repeats=3).toPandas()
     assert sorted(got["doc_id"]) == sorted(texts)
