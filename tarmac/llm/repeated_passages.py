@@ -13,6 +13,10 @@ cut so that equal strings always meet:
 3. There, a suffix array over the distinct stretches puts equal strings next
    to each other, and adjacent common prefixes of ``length`` bytes or more show
    the repeats.  All but the earliest are removed.
+
+Around an anchor that very many documents have, steps 2 and 3 would give one
+task too much.  There, the earliest place of each string comes from an
+aggregate that combines within tasks first, and is joined back.
 """
 
 from __future__ import annotations
@@ -139,10 +143,10 @@ def _repeated(keys: DataFrame, most_together: int) -> DataFrame:
 
 
 def _stretches(docs: DataFrame, length: int) -> DataFrame:
-    """The text around repeated anchors: (key, id, start, stretch).
+    """The text around repeated anchors: (key, id, start, end, stretch, alone).
 
     ``docs`` has the id, text, and the repeated and crowded anchor keys of each document.  Around a
-    crowded anchor, every string travels alone under its own hash, so no task receives them all.  A
+    crowded anchor, every string stands ``alone`` under its own hash, for ``_crowded_spans``.  A
     stretch found earlier in its own document is removed for certain: it comes without key or text,
     as a ``start`` and an ``end``.
     """
@@ -164,22 +168,24 @@ def _stretches(docs: DataFrame, length: int) -> DataFrame:
                     hashes = texts.span_hashes(single, single + length).view(np.int64)
                     seen: set[tuple[int, bytes]] = set()
                     base = texts.offsets[i]
-                    for key, x, y in zip(np.concatenate([own[together], hashes]).tolist(),
-                                         np.concatenate([a[together], single]).tolist(),
-                                         np.concatenate([b[together], single]).tolist(), strict=True):
+                    grouped = int(together.sum())
+                    for n, (key, x, y) in enumerate(zip(np.concatenate([own[together], hashes]).tolist(),
+                                                        np.concatenate([a[together], single]).tolist(),
+                                                        np.concatenate([b[together], single]).tolist(), strict=True)):
                         stretch = texts.data[x : y + length].tobytes()
                         again = (key, stretch) in seen
                         seen.add((key, stretch))
                         rows.append((None if again else key, texts.first + i, x - base, y + length - base,
-                                     None if again else stretch))
+                                     None if again else stretch, n >= grouped))
                 if rows:
-                    key, row, start, end, stretch = zip(*rows, strict=True)
+                    key, row, start, end, stretch, alone = zip(*rows, strict=True)
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(key, pa.int64()), batch.column(0).take(pa.array(row)), pa.array(start, pa.int64()),
-                         pa.array(end, pa.int64()), pa.array(stretch, pa.binary())],
-                        names=["key", "id", "start", "end", "stretch"])
+                         pa.array(end, pa.int64()), pa.array(stretch, pa.binary()),
+                         pa.array(alone)],
+                        names=["key", "id", "start", "end", "stretch", "alone"])
 
-    return docs.mapInArrow(cut, f"key long, id {kind}, start long, end long, stretch binary")
+    return docs.mapInArrow(cut, f"key long, id {kind}, start long, end long, stretch binary, alone boolean")
 
 
 def repeats(table: pa.Table, length: int) -> pa.Table:
@@ -253,6 +259,19 @@ def _spans(stretches: DataFrame, length: int) -> DataFrame:
             .mapInArrow(find, f"id {kind}, start long, end long"))
 
 
+def _crowded_spans(strings: DataFrame) -> DataFrame:
+    """The removed spans (id, start, end) among strings that stand alone: all but the earliest of equal ones.
+
+    Tasks send on one row per distinct string, and the stored sides let the join split a string that
+    very many documents have.
+    """
+    first = stored(strings.groupBy("key", "stretch")
+                   .agg(F.min(F.struct("id", "start")).alias("first"), F.count("*").alias("n"))
+                   .where("n > 1").select("key", "stretch", "first"), "passage-first-strings")
+    return (strings.join(first, ["key", "stretch"]).where(F.struct("id", "start") != F.col("first"))
+            .select("id", "start", "end"))
+
+
 def merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The union of some spans as separate spans in order."""
     order = np.argsort(starts, kind="stable")
@@ -285,7 +304,9 @@ def passage_spans(docs: DataFrame, length: int = 100, most_together: int = MOST_
     per_document = keys.groupBy("id").agg(F.collect_list(F.when(~F.col("crowded"), F.col("key"))).alias("together"),
                                           F.collect_list(F.when(F.col("crowded"), F.col("key"))).alias("alone"))
     stretches = stored(_stretches(source.join(per_document, "id"), length), "passage-stretches")
-    spans = (_spans(stretches.where("key is not null").select("key", "id", "start", "stretch"), length)
+    compared = stretches.where("key is not null")
+    spans = (_spans(compared.where("not alone").select("key", "id", "start", "stretch"), length)
+             .unionByName(_crowded_spans(compared.where("alone")))
              .unionByName(stretches.where("key is null").select("id", "start", "end")))
     return facts, stored(spans.groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans")),
                          "passage-spans")

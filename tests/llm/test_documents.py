@@ -100,6 +100,20 @@ def test_repeated_passages(docs, texts, most_together):
             for r in got.collect()} == expected
 
 
+def test_no_task_compares_all_copies_of_a_common_passage(spark, monkeypatch):
+    """Made-up prose: 400 documents share one passage, which is far more than may meet in one task."""
+    passage = " ".join(words(40, 2))
+    rows = [(i, f"{' '.join(words(20, 7000 + i))} {passage}") for i in range(400)]
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    compared, spans = [], repeated_passages._spans
+    monkeypatch.setattr(repeated_passages, "_spans", lambda s, n: (compared.append(s), spans(s, n))[1])
+    got = {r["doc_id"]: r["n_removed"] for r in repeated_passages.without_repeats(table, most_together=50).collect()}
+    assert got[0] == 0
+    assert min(got[i] for i in range(1, 400)) >= len(passage)
+    most = compared[0].groupBy("key").count().agg(F.max("count")).first()[0]
+    assert (most or 0) <= 50
+
+
 def test_suffix_array_orders_random_strings():
     rng = np.random.default_rng(0)
     for _ in range(50):
