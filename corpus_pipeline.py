@@ -24,8 +24,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    return docs.join(near_duplicates.near_duplicates(docs).where("kept").select("doc_id"), "doc_id", "left_semi")
+    """Keep one document of each group of near duplicates, and one of several equal rows."""
+    kept = stored(near_duplicates.near_duplicates(docs).where("kept").groupBy("doc_id").agg(F.count("*").alias("n")),
+                  "near-kept")
+    once = docs.join(kept.where("n > 1"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(kept.where("n = 1"), "doc_id", "left_semi").unionByName(once)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -280,6 +280,19 @@ def merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return starts[new], ends[np.append(new[1:], len(starts)) - 1] if len(starts) else ends
 
 
+def _one_row_each(source: DataFrame, facts: DataFrame) -> DataFrame:
+    """``source`` with one row per id, as a repeated row would count as an earlier copy of itself.
+
+    Only the texts of repeated rows are moved between tasks.
+    """
+    repeated = stored(facts.groupBy("id").agg(F.count("*").alias("n")).where("n > 1").select("id"),
+                      "passage-repeated-rows")
+    if repeated.isEmpty():
+        return source
+    once = source.join(repeated, "id", "left_semi").groupBy("id").agg(F.min("text").alias("text"))
+    return stored(source.join(repeated, "id", "left_anti").unionByName(once), "passage-documents")
+
+
 def passage_spans(docs: DataFrame, length: int = 100, most_together: int = MOST_TOGETHER,
                   id_column: str = "doc_id", text_column: str = "text") -> tuple[DataFrame, DataFrame]:
     """What to remove from each document.
@@ -293,6 +306,7 @@ def passage_spans(docs: DataFrame, length: int = 100, most_together: int = MOST_
         F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
     facts = stored(source.select("id", F.octet_length("text").cast("long").alias("n_bytes"),
                                  F.sha2("text", 256).alias("sha256")), "passage-facts")
+    source = _one_row_each(source, facts)
     firsts = stored(facts.where(F.col("n_bytes") >= length).groupBy("sha256")
                     .agg(F.min("id").alias("first"), F.max("id").alias("last"))
                     .where("first <> last").drop("last"), "passage-copies")

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tarmac.llm import (
     near_duplicates,
     packing,
@@ -114,6 +115,17 @@ def test_no_task_compares_all_copies_of_a_common_passage(spark, monkeypatch):
     assert (most or 0) <= 50
 
 
+def test_repeated_rows_keep_their_text(spark):
+    """Made-up prose: row 1 comes three times, and row 2 ends with a passage of it."""
+    text, later = " ".join(words(60, 8001)), " ".join(words(60, 8002))
+    rows = [(1, text, "en", "s", 0)] * 3 + [(2, f"{later} {text[-150:]}", "en", "s", 0)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    got = repeated_passages.without_repeats(table).collect()
+    assert sorted((r["doc_id"], r["n_removed"]) for r in got) == [(1, 0)] * 3 + [(2, 150)]
+    left = corpus_pipeline.cut_repeats(spark, corpus_pipeline.drop_near_duplicates(spark, table, ""), "").collect()
+    assert sorted((r["doc_id"], r["text"]) for r in left) == [(1, text), (2, f"{later} ")]
+
+
 def test_suffix_array_orders_random_strings():
     rng = np.random.default_rng(0)
     for _ in range(50):
