@@ -32,6 +32,17 @@ def test_pages_survive_an_archive(spark, scratch_dir):
     assert spark.read.format("warc").load(f"{scratch_dir}/w").where("record_type = 'revisit'").count() == 0
 
 
+def test_every_header_column_can_be_filtered(spark, scratch_dir):
+    pages = spark.createDataFrame([(i, f"http://a/{i}", f"{i % 2}" * 200) for i in range(4)],
+                                  "page_id long, url string, html string")
+    warc.archive_pages(pages, f"{scratch_dir}/w", least_bytes=100)
+    table = spark.read.format("warc").load(f"{scratch_dir}/w")
+    rows = table.collect()
+    for name in warc.HEADERS:
+        for value in {r[name] for r in rows}:
+            assert table.where(F.col(name).eqNullSafe(value)).count() == sum(r[name] == value for r in rows), name
+
+
 def test_top_k_equals_brute_force(spark):
     rng = np.random.default_rng(3)
     matrix = rng.normal(size=(300, 8)).round(1)
