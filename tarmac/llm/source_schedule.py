@@ -30,20 +30,24 @@ SHUFFLE_PARTS = 4096
 
 
 def with_sizes(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-               source_column: str = "source") -> DataFrame:
-    """The id, source and number of words (``size``) of each document; a null text has none."""
+               source_column: str = "source", row: Column | None = None) -> DataFrame:
+    """The id, source and number of words (``size``) of each document; a null text has none.
+
+    A number, ``row``, tells rows with equal or null ids apart.  It is made up here unless given.
+    """
     source = docs.select(F.col(id_column).alias("id"), F.col(source_column).alias("source"),
-                         F.col(text_column).alias("text"))
+                         F.col(text_column).alias("text"),
+                         (F.monotonically_increasing_id() if row is None else row).alias("row"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in texts_of(batch.column(2)):
                 yield pa.RecordBatch.from_arrays(
-                    [*(batch.column(k).slice(texts.first, len(texts)) for k in (0, 1)),
-                     pa.array(np.diff(texts.word_offsets).astype(np.int64))], names=["id", "source", "size"])
+                    [*(batch.column(k).slice(texts.first, len(texts)) for k in (0, 1, 3)),
+                     pa.array(np.diff(texts.word_offsets).astype(np.int64))], names=["id", "source", "row", "size"])
 
     kind = source.schema["id"].dataType.simpleString()
-    return source.mapInArrow(count, f"id {kind}, source string, size long")
+    return source.mapInArrow(count, f"id {kind}, source string, row long, size long")
 
 
 def targets(sizes: list[int], weights: tuple[int, ...] = WEIGHTS, most_repeats: int = 3) -> list[Fraction]:
@@ -112,19 +116,18 @@ def _ranked_slots(shares: np.ndarray, slots: int, spark) -> DataFrame:
 
 def mixed_pieces(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_repeats: int = 3,
                  block_words: int = BLOCK_WORDS) -> tuple[DataFrame, DataFrame]:
-    """The schedule of a mix of the documents in ``sizes`` (``id``, ``source``, ``size``), and its sources.
+    """The schedule of a mix of the documents in ``sizes`` (see ``with_sizes``), and its sources.
 
-    The first table has a row per slot and document in it: ``slot``, ``source``, ``id``, ``lap``
+    The first table has a row per slot and document in it: ``slot``, ``source``, ``id``, ``row``, ``lap``
     (how often the source had been used up before), and the words taken, ``start`` and ``length``
     in the document.  The second has ``source``, ``source_size`` and ``target``.  Sources are
     ordered by code point, null last.  Each source gives its target rounded down, in whole words.
-    Rows with the same id and source count as one document of their joint size.
+    Each row is a document of its own, also where ids are equal or null.
 
     The driver receives one row per source.  The stream positions of a source's documents come from
     sums over parts of its shuffled order, so a source that holds most rows is worked on by many tasks.
     """
     spark = sizes.sparkSession
-    docs = sizes.groupBy("id", "source").agg(F.sum("size").alias("size"))
     found = sizes.groupBy("source").agg(F.sum("size").alias("size")).collect()
     found.sort(key=lambda r: (r["source"] is None, r["source"] or ""))
     total = [int(r["size"]) for r in found]
@@ -136,12 +139,12 @@ def mixed_pieces(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_repe
         "number long, source string, source_size long, target double, words long, blocks long, "
         "block_size long, longer long")
 
-    position = F.xxhash64("id", F.lit(17))
+    position = F.when(F.col("id").isNull(), F.xxhash64("row", F.lit(17))).otherwise(F.xxhash64("id", F.lit(17)))
     part = F.pmod(position, F.lit(SHUFFLE_PARTS))
-    streamed = (docs.where("size > 0").join(sources, docs["source"].eqNullSafe(sources["source"]))
-                .select("id", "number", "size", "source_size", "block_size", "longer",
+    streamed = (sizes.where("size > 0").join(sources, sizes["source"].eqNullSafe(sources["source"]))
+                .select("id", "row", "number", "size", "source_size", "block_size", "longer",
                         position.alias("position"), part.alias("part")))
-    inside = Window.partitionBy("number", "part").orderBy("position", "id")
+    inside = Window.partitionBy("number", "part").orderBy("position", "id", "row")
     before = Window.partitionBy("number").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = (streamed.groupBy("number", "part").agg(F.sum("size").alias("n"))
              .select("number", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("base")))
@@ -176,7 +179,7 @@ def mixed_pieces(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_repe
     first, last = F.greatest("begin", edge("block")), F.least("end", edge("block + 1"))
     last = F.least(last, F.expr("words - lap * source_size"))
     pieces = (cut.join(ranked, ["number", "block"])
-              .select("slot", "source", "id", "lap", (first - F.col("begin")).alias("start"),
+              .select("slot", "source", "id", "row", "lap", (first - F.col("begin")).alias("start"),
                       (last - first).alias("length")).where("length > 0"))
     return pieces, sources.select("source", "source_size", "target")
 
@@ -188,7 +191,8 @@ def mixed_words(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_repeat
 
     ``taken`` counts the words that the mix takes from the document, repeats included: 0 for
     documents left out, at most ``most_repeats`` times its size.  Null and empty texts have size 0.
-    Reruns agree.  An empty table gives an empty result.
+    Rows with the same id and source are listed as one document.  Reruns agree.  An empty table gives
+    an empty result.
     """
     sizes = stored(with_sizes(docs, id_column, text_column, source_column), "mix-sizes")
     pieces, sources = mixed_pieces(sizes, weights, most_repeats)
@@ -207,16 +211,17 @@ def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_re
     """The documents of a mix, with the columns of ``docs``: one row for each time a document is used.
 
     Where the mix takes only some words of a document, its text is cut to these.  Documents without
-    words, or that the mix leaves out, don't appear.  Ids must be distinct within a source.
+    words, or that the mix leaves out, don't appear.  Ids may repeat or be null.
     """
-    sizes = stored(with_sizes(docs, id_column, text_column, source_column), "mix-sizes")
+    # Stored, so that a row has the same number each time it is read.
+    rows = stored(docs.select(F.struct("*").alias("own"), F.monotonically_increasing_id().alias("row")), "mix-rows")
+    sizes = stored(with_sizes(rows, *(f"own.{c}" for c in (id_column, text_column, source_column)), F.col("row")),
+                   "mix-sizes")
     pieces, _ = mixed_pieces(sizes, weights, most_repeats)
-    uses = (pieces.groupBy("id", "source", "lap")
+    uses = (pieces.groupBy("row", "lap")
             .agg(F.min("start").alias("start"), F.max(F.col("start") + F.col("length")).alias("end")))
-    rows = docs.select(F.col(id_column).alias("own_id"), F.col(source_column).alias("own_source"),
-                       F.struct("*").alias("row"))
-    used = (rows.join(uses, rows["own_id"].eqNullSafe(uses["id"]) & rows["own_source"].eqNullSafe(uses["source"]))
-            .select("row", F.col(f"row.{text_column}").alias("text"), "start", "end"))
+    used = rows.join(uses, "row").select(F.col("own").alias("row"), F.col(f"own.{text_column}").alias("text"),
+                                         "start", "end")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -174,6 +174,15 @@ def test_mix_meets_targets(docs, texts):
     assert n == got["taken"].sum()
 
 
+def test_mix_takes_words_of_each_row_alone(spark):
+    """Made-up prose: in one source an id comes twice with one text, and two rows have no id."""
+    found = [" ".join(words(n, 9000 + n)) for n in (300, 200, 400, 100)]
+    rows = [(1, found[0], "a"), (1, found[0], "a"), (None, found[1], "a"), (None, found[2], "a"), (2, found[3], "b")]
+    table = spark.createDataFrame([(*r, r[1]) for r in rows], "doc_id long, text string, source string, whole string")
+    used = source_schedule.mixed_documents(table.coalesce(1), weights=(1,), most_repeats=1).collect()
+    assert sorted(r["text"] for r in used) == sorted(r["whole"] for r in used) == sorted(r[1] for r in rows)
+
+
 def test_targets_reshare_what_is_over():
     assert [float(t) for t in source_schedule.targets([10, 100, 90])] == [30.0, pytest.approx(340 / 3), pytest.approx(170 / 3)]
 
