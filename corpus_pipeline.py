@@ -24,11 +24,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near duplicates, and one of several equal rows."""
-    kept = stored(near_duplicates.near_duplicates(docs).where("kept").groupBy("doc_id").agg(F.count("*").alias("n")),
-                  "near-kept")
-    once = docs.join(kept.where("n > 1"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return docs.join(kept.where("n = 1"), "doc_id", "left_semi").unionByName(once)
+    """Keep one document of each group of near duplicates, and one of several equal rows.
+
+    Documents without an id all stay.
+    """
+    found = stored(near_duplicates.near_duplicates(docs).groupBy("doc_id")
+                   .agg(F.max("kept").alias("kept"), F.count("*").alias("n")).where("not kept or n > 1"), "near-found")
+    once = docs.join(found.where("kept"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(found, "doc_id", "left_anti").unionByName(once)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -126,6 +126,14 @@ def test_repeated_rows_keep_their_text(spark):
     assert sorted((r["doc_id"], r["text"]) for r in left) == [(1, text), (2, f"{later} ")]
 
 
+def test_documents_without_an_id_stay(spark):
+    """Made-up prose: row 2 is a copy of row 1, and two rows have no id."""
+    text, other = " ".join(words(60, 8003)), " ".join(words(60, 8004))
+    table = spark.createDataFrame([(1, text), (2, text), (None, other), (None, text)], "doc_id long, text string")
+    left = corpus_pipeline.drop_near_duplicates(spark, table, "").collect()
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in left) == sorted([(0, other), (0, text), (1, text)])
+
+
 def test_suffix_array_orders_random_strings():
     rng = np.random.default_rng(0)
     for _ in range(50):
