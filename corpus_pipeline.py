@@ -36,10 +36,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages that occurred before; a document with nothing left goes."""
-    cut = repeated_passages.without_repeats(docs).where("n_removed = 0 or n_removed < n_bytes")
-    # A cut may split a character; what is left of it goes too.
-    left = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "\ufffd", "")
-    text = F.when(F.col("n_removed") > 0, left).otherwise(F.col("text"))
+    cut = (repeated_passages.without_repeats(docs, whole_characters=True)
+           .where("n_removed = 0 or n_removed < n_bytes"))
+    text = F.when(F.col("n_removed") > 0, F.col("kept").cast("string")).otherwise(F.col("text"))
     return cut.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 

@@ -280,6 +280,15 @@ def merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return starts[new], ends[np.append(new[1:], len(starts)) - 1] if len(starts) else ends
 
 
+def whole(data: bytes, start: int, end: int) -> bytes:
+    """The characters of a UTF-8 text that lie wholly between two places."""
+    while start < end and data[start] & 0xC0 == 0x80:
+        start += 1
+    while start < end < len(data) and data[end] & 0xC0 == 0x80:
+        end -= 1
+    return data[start:end]
+
+
 def _one_row_each(source: DataFrame, facts: DataFrame) -> DataFrame:
     """``source`` with one row per id, as a repeated row would count as an earlier copy of itself.
 
@@ -327,13 +336,15 @@ def passage_spans(docs: DataFrame, length: int = 100, most_together: int = MOST_
 
 
 def without_repeats(docs: DataFrame, length: int = 100, id_column: str = "doc_id",
-                    text_column: str = "text", most_together: int = MOST_TOGETHER) -> DataFrame:
+                    text_column: str = "text", most_together: int = MOST_TOGETHER,
+                    whole_characters: bool = False) -> DataFrame:
     """``docs`` with four more columns: ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept`` (the bytes left).
 
     Texts count as UTF-8 bytes; null is empty.  Strings are judged on the input, not on what is left,
     and never cross documents.  Rows with a null id lose nothing.  Rows of one id must hold one text
     and are each returned.  An empty table gives an empty result.  Columns of ``docs`` with one of the
-    four names are replaced.
+    four names are replaced.  A cut may split a character; with ``whole_characters``, what is left of it
+    goes too.
     """
     new = ["n_bytes", "n_removed", "n_spans", "kept"]
     docs = docs.drop(*new)
@@ -355,7 +366,8 @@ def without_repeats(docs: DataFrame, length: int = 100, id_column: str = "doc_id
                     starts, ends = merged(*(spans.values.field(k).to_numpy() for k in (0, 1)))
                 sizes.append(len(data))
                 number.append(len(starts))
-                kept.append(b"".join(data[a:b] for a, b in zip([0, *ends], [*starts, len(data)], strict=True)))
+                left = zip([0, *ends], [*starts, len(data)], strict=True)
+                kept.append(b"".join(whole(data, a, b) if whole_characters else data[a:b] for a, b in left))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()),
                  pa.array([n - len(k) for n, k in zip(sizes, kept, strict=True)], pa.int64()),

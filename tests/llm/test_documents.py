@@ -134,6 +134,15 @@ def test_documents_without_an_id_stay(spark):
     assert sorted((r["doc_id"] or 0, r["text"]) for r in left) == sorted([(0, other), (0, text), (1, text)])
 
 
+def test_cuts_remove_only_the_characters_they_split(spark):
+    """Made up: the letters before the shared passage end in the same byte, so the cut splits the second one."""
+    passage = " ".join(words(40, 2))
+    rows = [(1, f"one é{passage}"), (2, f"a \ufffd b ĩ{passage}")]
+    table = spark.createDataFrame([(*r, 0) for r in rows], "doc_id long, text string, n_chars long")
+    left = {r["doc_id"]: r["text"] for r in corpus_pipeline.cut_repeats(spark, table, "").collect()}
+    assert left == {1: rows[0][1], 2: "a \ufffd b "}
+
+
 def test_suffix_array_orders_random_strings():
     rng = np.random.default_rng(0)
     for _ in range(50):
