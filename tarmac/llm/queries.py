@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm import (
+    filter_audit,
     inner_product_search,
     near_duplicates,
     packing,
@@ -25,6 +26,7 @@ from tarmac.llm import (
     toxicity,
     warc,
 )
+from tarmac.llm.line_index import LineIndex
 
 TOKENIZER = "byte_bpe_50k.json"
 
@@ -96,3 +98,15 @@ def document_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document repeats earlier text, and a checksum of what is left."""
     return (repeated_passages.without_repeats(_table(spark, folder, "documents"))
             .select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")))
+
+
+def documents_without_common_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines of every document occur in ten documents or more, and a checksum of the others."""
+    docs = _table(spark, folder, "documents")
+    return (LineIndex.empty(spark).add(docs).without_common_lines(docs)
+            .select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256")))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five quality filters removes per source, at each step of each order of them."""
+    return filter_audit.filter_interactions(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
