@@ -13,6 +13,7 @@ from tarmac.functions.expressions import (
     reason_class_exact,
 )
 from tarmac.operators.lookups import Dimension, label_with_default
+from tarmac.operators.similar_codes import nearest_codes
 from tarmac.schema import DELIVERED_COLUMNS, FLIGHT_COLUMNS, FLIGHT_IDENTITY
 
 
@@ -38,6 +39,21 @@ def unmatched_codes(flights: DataFrame, airlines: Dimension, airports: Dimension
     return counts.join(listed, ["role", "code"], "left_anti").select("role", "code", "flights")
 
 
+def code_repairs(flights: DataFrame, airlines: Dimension, airports: Dimension) -> DataFrame:
+    """The listed codes that each unlisted airline or airport code was most likely meant to be.
+
+    ``distance`` counts the characters to insert, delete or replace, apart from case and outer spaces; all
+    codes at the least distance are given, and nulls where no code has anything in common.
+    """
+    roles = [("airlines", "AIRLINE"), ("airports", "ORIGIN_AIRPORT"), ("airports", "DESTINATION_AIRPORT")]
+    used = (flights.select(F.explode(F.array(*[
+        F.struct(F.lit(d).alias("dimension"), F.col(c).alias("code")) for d, c in roles])).alias("u"))
+        .select("u.*").where("code IS NOT NULL").distinct())
+    listed = (airlines.table.select(F.lit("airlines").alias("dimension"), F.col(airlines.key).alias("code"))
+              .unionByName(airports.table.select(F.lit("airports").alias("dimension"), F.col(airports.key).alias("code"))))
+    return nearest_codes(used.join(listed, ["dimension", "code"], "left_anti"), listed, "dimension")
+
+
 def duplicate_dimension_keys(airlines: Dimension, airports: Dimension) -> DataFrame:
     """Codes listed more than once in either dimension, with the name dashboard labels use."""
     def dups(dim: Dimension, label: str) -> DataFrame:

@@ -21,9 +21,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.operators.distinct_history import distinct_in_any_period, store_monthly_values
 from tarmac.operators.incremental import DailyCountsTable
 from tarmac.operators.lookups import Dimension
-from tarmac.plans import audits, jobs, network, reports, trends, views
+from tarmac.plans import audits, completeness, jobs, network, reports, timetable, trends, views
 from tarmac.plans.profiles import DASHBOARD, WAREHOUSE
 from tarmac.schema import ALL, FLIGHT_COLUMNS
 from tarmac.sources import csv as csv_io
@@ -367,6 +368,39 @@ def delivery_file_audit(spark: SparkSession, folder: str) -> DataFrame:
     return parse_deliveries(StarFolder(spark, folder).flight_files()).audit()
 
 
+# Timetable and completeness.
+
+def landing_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    return completeness.landing_completeness(StarFolder(spark, folder).flights())
+
+
+def code_repairs(spark: SparkSession, folder: str) -> DataFrame:
+    s = StarFolder(spark, folder)
+    return audits.code_repairs(s.flights(), s.airlines(), s.airports())
+
+
+def departure_congestion(spark: SparkSession, folder: str) -> DataFrame:
+    return timetable.departure_congestion(StarFolder(spark, folder).flights())
+
+
+def schedule_periods(spark: SparkSession, folder: str) -> DataFrame:
+    return timetable.schedule_periods(StarFolder(spark, folder).flights())
+
+
+def last_flown_before_cancellation(spark: SparkSession, folder: str) -> DataFrame:
+    return timetable.last_flown_before_cancellation(StarFolder(spark, folder).flights())
+
+
+def unique_routes_any_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct routes per airline code for every span of months, from the routes stored once per month."""
+    path, route = new_run_dir(spark, "monthly_routes"), ["ORIGIN_AIRPORT", "DESTINATION_AIRPORT"]
+    store_monthly_values(StarFolder(spark, folder).flights(), route, "AIRLINE", path)
+    return distinct_in_any_period(spark.read.parquet(path), route, "AIRLINE").select(
+        F.col("AIRLINE").alias("airline"), F.col("first.YEAR").alias("first_year"),
+        F.col("first.MONTH").alias("first_month"), F.col("last.YEAR").alias("last_year"),
+        F.col("last.MONTH").alias("last_month"), F.col("distinct_values").alias("unique_routes"))
+
+
 # Stored outputs and whole jobs.
 
 def flights_partitioned_write(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
