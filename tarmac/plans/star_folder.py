@@ -38,7 +38,7 @@ from tarmac.sources.tables import (
     read_parquet,
     write_dimension_csv,
 )
-from tarmac.streaming import records, running
+from tarmac.streaming import overdue, records, running
 from tarmac.streaming.sources import read_flights_stream, read_lines_stream
 
 EXAMPLE_YEAR = "2015"
@@ -391,6 +391,10 @@ def last_flown_before_cancellation(spark: SparkSession, folder: str) -> DataFram
     return timetable.last_flown_before_cancellation(StarFolder(spark, folder).flights())
 
 
+def late_share_breaks(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.late_share_breaks(StarFolder(spark, folder).flights())
+
+
 def unique_routes_any_period(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct routes per airline code for every span of months, from the routes stored once per month."""
     path, route = new_run_dir(spark, "monthly_routes"), ["ORIGIN_AIRPORT", "DESTINATION_AIRPORT"]
@@ -552,3 +556,11 @@ def monthly_flights_watermarked(spark: SparkSession, folder: str,
                                   f"{run}/checkpoint", allowance_days)
     q.awaitTermination()
     return records.closed_months(running.read_upsert_table(spark, f"{run}/table", records.MONTH_KEYS))
+
+
+def aircraft_overdue_stream(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
+    """Aircraft that sent no record for 30 days.  ``flights`` may be a file or a folder of files in landing order."""
+    run = run or new_run_dir(spark, "aircraft_overdue_stream")
+    flights = read_flights_stream(spark, StarFolder(spark, folder).path("flights"))
+    overdue.start_overdue(flights, f"{run}/table", f"{run}/checkpoint").awaitTermination()
+    return spark.read.schema("tail_number string, last_seen timestamp, overdue_at timestamp").parquet(f"{run}/table")

@@ -17,6 +17,7 @@ from tarmac.functions.expressions import (
     null_default,
     safe_ratio,
 )
+from tarmac.operators.change_points import share_periods
 from tarmac.operators.incremental import utc_day_number
 from tarmac.operators.lookups import Dimension, star_labels
 from tarmac.schema import ALL, FLIGHT_IDENTITY
@@ -116,6 +117,24 @@ def route_reliability(flights: DataFrame) -> DataFrame:
             .select(*[F.col(c).alias(c.lower()) for c in route], "flights", "cancelled", "median_delay", "p90_delay"))
 
 
+def late_share_breaks(flights: DataFrame) -> DataFrame:
+    """Periods in which an airline code's late share, or its cancelled share, stayed the same.
+
+    Late means by the departure-first rule.  An airline without a shift has one period per measure.
+    """
+    measures = F.array(F.struct(F.lit("late").alias("measure"), F.col("late").alias("matching")),
+                       F.struct(F.lit("cancelled").alias("measure"), F.col("dropped").alias("matching")))
+    daily = (flights.groupBy("AIRLINE", F.unix_date(F.make_date("YEAR", "MONTH", "DAY")).alias("day"))
+             .agg(F.count("*").alias("rows"), F.count_if(late_departure_first()).alias("late"),
+                  F.count_if(F.col("CANCELLED") == 1).alias("dropped"))
+             .select(F.col("AIRLINE").alias("airline"), "day", "rows", F.explode(measures).alias("of"))
+             .select("airline", "day", "rows", "of.*"))
+    return share_periods(daily, ["airline", "measure"]).select(
+        "airline", "measure", F.date_from_unix_date(F.col("first_day").cast("int")).alias("first_date"),
+        F.date_from_unix_date(F.col("last_day").cast("int")).alias("last_date"), F.col("rows").alias("flights"),
+        "matching", safe_ratio("matching", "rows").alias("fraction"))
+
+
 FORECAST_COLUMNS = ["YEAR", "MONTH", "DAY", "AIRLINE", "FLIGHT_NUMBER", "ORIGIN_AIRPORT", "DESTINATION_AIRPORT",
                     "SCHEDULED_DEPARTURE", "DEPARTURE_DELAY", "ARRIVAL_DELAY"]
 
