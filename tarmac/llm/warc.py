@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 import uuid
 import zlib
 from collections.abc import Iterator, Sequence
@@ -60,6 +61,8 @@ SCHEMA = ", ".join([*(f"{name} string" for name in HEADERS), "payload_bytes long
 ARROW_SCHEMA = pa.schema([*((name, pa.string()) for name in HEADERS), ("payload_bytes", pa.int64()),
                           ("payload", pa.binary())])
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+COMMITTED = "_committed-"
+OWN_PART = re.compile(r"part-[0-9a-f]{32}-\d{5}-")
 READ_BYTES = 1 << 20
 BATCH_BYTES = 16 << 20
 
@@ -69,9 +72,21 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
+# How clusters spell addresses, and what Arrow's file systems call them.
+SCHEMES = {"s3a://": "s3://", "s3n://": "s3://", "wasbs://": "abfss://", "wasb://": "abfs://", "dbfs:/": "/dbfs/",
+           "file://": "", "file:": ""}
+
+
+def plain_address(path: str) -> str:
+    """The address of a folder as Arrow's file systems understand it."""
+    for scheme, known in SCHEMES.items():
+        if path.startswith(scheme):
+            return known + path.removeprefix(scheme)
+    return path
+
+
 def _file_system(path: str) -> tuple[pafs.FileSystem, str]:
-    if "://" not in path and path.startswith("file:"):
-        path = path.removeprefix("file:")
+    path = plain_address(path)
     return pafs.FileSystem.from_uri(path) if ":" in path.split("/")[0] else (pafs.LocalFileSystem(), path)
 
 
@@ -141,7 +156,10 @@ class _File(InputPartition):
 
 
 class WarcReader(DataSourceReader):
-    """Reads the archives of a folder, or one archive."""
+    """Reads the archives of a folder, or one archive.
+
+    Parts that ``WarcWriter`` wrote count only if their job committed them; other archives always do.
+    """
 
     def __init__(self, options: dict[str, str]) -> None:
         self.path = options["path"]
@@ -180,8 +198,14 @@ class WarcReader(DataSourceReader):
         if info.type == pafs.FileType.File:
             return [_File(self.path)]
         found = fs.get_file_info(pafs.FileSelector(path, recursive=True))
-        names = sorted(f.path for f in found if f.type == pafs.FileType.File
-                       and f.base_name.endswith((".warc", ".warc.gz")) and f.base_name[0] not in "._")
+        files = [f for f in found if f.type == pafs.FileType.File]
+        committed: set[str] = set()
+        for f in files:
+            if f.base_name.startswith(COMMITTED):
+                with fs.open_input_stream(f.path) as listed:
+                    committed |= set(listed.read().decode().split("\n"))
+        names = sorted(f.path for f in files if f.base_name.endswith((".warc", ".warc.gz")) and f.base_name[0] not in "._"
+                       and (f.base_name in committed or not OWN_PART.match(f.base_name)))
         return [_File(self.path.rstrip("/") + name[len(path.rstrip("/")):]) for name in names]
 
     def read(self, partition: InputPartition | None) -> Iterator[pa.RecordBatch]:
@@ -256,9 +280,13 @@ class WarcWriter(DataSourceArrowWriter):
 
     A row with ``refers_to`` becomes a revisit record: it keeps the payload's digest and length but
     not the payload.  Every other row becomes a response record.
+
+    Tasks write their parts under final names, and committing a job lists them in one small file.  So nothing
+    is renamed, which on object stores would copy all data, and parts of failed tasks are never read.
     """
 
     def __init__(self, path: str) -> None:
+        self.job = uuid.uuid4().hex
         self.path, self.date = path, datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def _record(self, row: dict) -> bytes:
@@ -282,7 +310,7 @@ class WarcWriter(DataSourceArrowWriter):
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> WriterCommitMessage:
         fs, folder = _file_system(self.path)
-        name = f"{folder}/.part-{TaskContext.get().partitionId():05d}-{uuid.uuid4().hex}.warc.gz"
+        name = f"{folder}/part-{self.job}-{TaskContext.get().partitionId():05d}-{uuid.uuid4().hex}.warc.gz"
         file = None
         for batch in iterator:
             for row in batch.to_pylist():
@@ -298,10 +326,9 @@ class WarcWriter(DataSourceArrowWriter):
     def commit(self, messages: list[WriterCommitMessage | None]) -> None:
         fs, folder = _file_system(self.path)
         fs.create_dir(folder, recursive=True)
-        for m in messages:
-            if m is not None and m.path:
-                head, _, name = m.path.rpartition("/")
-                fs.move(m.path, f"{head}/{name[1:]}")
+        names = [m.path.rpartition("/")[2] for m in messages if m is not None and m.path]
+        with fs.open_output_stream(f"{folder}/{COMMITTED}{self.job}", compression=None) as file:
+            file.write("\n".join(names).encode())
 
     def abort(self, messages: list[WriterCommitMessage | None]) -> None:
         fs, _ = _file_system(self.path)
