@@ -13,6 +13,7 @@ seeds the next one, so windows have no gaps.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -23,10 +24,12 @@ from pyspark import TaskContext
 from pyspark.core.broadcast import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tarmac.llm.storage import stored
 
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+LONG_BLANK = re.compile(r"(?<!\s)\s{50000}")
 SHARD_TOKENS = 1 << 19
 HEAVY_TERMS = 4
 SATURATION, BY_LENGTH = 1.2, 0.75
@@ -51,6 +54,12 @@ def encoding(description: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+@lru_cache(maxsize=2)
+def thorough_encoder(description: str) -> Tokenizer:
+    """A slower encoder with the same ids, which takes texts that overflow the fast one's stack."""
+    return Tokenizer.from_str(description)
+
+
 def with_tokens(docs: DataFrame, tokenizer_path: str, end_id: int = 1, width: str = "<u4") -> DataFrame:
     """(id, tokens): the ids of each text and then ``end_id``, as the bytes of numbers of type ``width``.
 
@@ -63,6 +72,9 @@ def with_tokens(docs: DataFrame, tokenizer_path: str, end_id: int = 1, width: st
         coder = encoding(shared.value)
 
         def ids(text: str) -> list[int]:
+            # The fast encoder goes back over a run of white space character by character, one call deeper each time.
+            if len(text) >= 50_000 and LONG_BLANK.search(text):
+                return [*thorough_encoder(shared.value).encode(text, add_special_tokens=False).ids, end_id]
             special = any(string in text for string in coder.special_tokens_set)
             found = coder.encode(text, allowed_special="all") if special else coder.encode_ordinary(text)
             found.append(end_id)
