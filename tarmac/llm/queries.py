@@ -79,7 +79,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix takes that gives every source its target share."""
     return (source_schedule.mixed_words(_table(spark, folder, "documents"))
-            .select("doc_id", "size", "source_size", "target", "taken"))
+            .select("doc_id", "size", "source_size", "target", "taken", "first_slot"))
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -187,22 +187,25 @@ def mixed_pieces(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_repe
 def mixed_words(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_repeats: int = 3,
                 id_column: str = "doc_id", text_column: str = "text",
                 source_column: str = "source") -> DataFrame:
-    """Per document: its ``size``, ``source_size``, the source's ``target``, and ``taken``.
+    """Per document: its ``size``, ``source_size``, the source's ``target``, ``taken`` and ``first_slot``.
 
     ``taken`` counts the words that the mix takes from the document, repeats included: 0 for
     documents left out, at most ``most_repeats`` times its size.  Null and empty texts have size 0.
+    ``first_slot`` tells where in the mix the document first comes, null if nowhere: read in this order, the
+    documents hold the sources in nearly their target shares all along.
     Rows with the same id and source are listed as one document.  Reruns agree.  An empty table gives
     an empty result.
     """
     sizes = stored(with_sizes(docs, id_column, text_column, source_column), "mix-sizes")
     pieces, sources = mixed_pieces(sizes, weights, most_repeats)
-    both = (sizes.select("id", "source", "size", F.lit(0).cast("long").alias("taken"))
-            .unionByName(pieces.select("id", "source", F.lit(0).cast("long").alias("size"),
-                                       F.col("length").alias("taken"))))
-    summed = both.groupBy("id", "source").agg(F.sum("size").alias("size"), F.sum("taken").alias("taken"))
+    none = F.lit(0).cast("long")
+    both = (sizes.select("id", "source", "size", none.alias("taken"), F.lit(None).cast("long").alias("slot"))
+            .unionByName(pieces.select("id", "source", none.alias("size"), F.col("length").alias("taken"), "slot")))
+    summed = both.groupBy("id", "source").agg(F.sum("size").alias("size"), F.sum("taken").alias("taken"),
+                                              F.min("slot").alias("first_slot"))
     return (summed.join(sources.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s")))
             .select(F.col("id").alias(id_column), F.col("source").alias(source_column), "size",
-                    "source_size", "target", "taken"))
+                    "source_size", "target", "taken", "first_slot"))
 
 
 def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_repeats: int = 3,
@@ -211,7 +214,8 @@ def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_re
     """The documents of a mix, with the columns of ``docs``: one row for each time a document is used.
 
     Where the mix takes only some words of a document, its text is cut to these.  Documents without
-    words, or that the mix leaves out, don't appear.  Ids may repeat or be null.
+    words, or that the mix leaves out, don't appear.  Ids may repeat or be null.  Documents are dealt to
+    partitions by chance and follow the schedule within each, so every partition is a mix of its own.
     """
     # Stored, so that a row has the same number each time it is read.
     rows = stored(docs.select(F.struct("*").alias("own"), F.monotonically_increasing_id().alias("row")), "mix-rows")
@@ -219,8 +223,9 @@ def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_re
                    "mix-sizes")
     pieces, _ = mixed_pieces(sizes, weights, most_repeats)
     uses = (pieces.groupBy("row", "lap")
-            .agg(F.min("start").alias("start"), F.max(F.col("start") + F.col("length")).alias("end")))
-    used = rows.join(uses, "row").select(F.col("own").alias("row"), F.col(f"own.{text_column}").alias("text"),
+            .agg(F.min("start").alias("start"), F.max(F.col("start") + F.col("length")).alias("end"),
+                 F.min("slot").alias("slot")))
+    used = rows.join(uses, "row").sortWithinPartitions("slot").select(F.col("own").alias("row"), F.col(f"own.{text_column}").alias("text"),
                                          "start", "end")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

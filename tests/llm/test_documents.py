@@ -169,6 +169,14 @@ def test_tokens_are_counted_and_packed_once(docs, texts):
     assert set(pieces["doc_id"]) == set(texts)
 
 
+def test_a_text_of_little_but_spaces_is_packed(spark):
+    """Made up: two million spaces in a row, more than a recursive encoder has stack for."""
+    text = f"a{' ' * 2_000_000}b\n"
+    pieces = packing.packed(spark.createDataFrame([(1, text)], "doc_id long, text string"), TOKENIZER).toPandas()
+    ids = Tokenizer.from_file(TOKENIZER).encode(text, add_special_tokens=False).ids
+    assert b"".join(pieces.sort_values("start")["ids"]) == np.array([*ids, 1], "<u4").tobytes()
+
+
 def test_close_documents_share_a_sequence_wherever_they_lie(spark):
     """Made-up prose: each text has one close copy, which comes 60 documents later."""
     rows = [(i, " ".join([*words(70, 5000 + i % 60), *words(3, 6000 + i)])) for i in range(120)]
@@ -191,6 +199,18 @@ def test_mix_meets_targets(docs, texts):
     assert n == got["taken"].sum()
 
 
+def test_every_stretch_of_the_mix_has_its_target_shares(spark):
+    rows = [(i, "abc"[i % 3], i, 100 + i % 7) for i in range(900)]
+    sizes = spark.createDataFrame(rows, "id long, source string, row long, size long")
+    pieces, sources = source_schedule.mixed_pieces(sizes, block_words=8)
+    words = pieces.toPandas().assign(stretch=lambda p: p["slot"] // 1000).pivot_table(
+        index="stretch", columns="source", values="length", aggfunc="sum", fill_value=0)
+    wanted = sources.toPandas().set_index("source")["target"]
+    whole = words[words.sum(axis=1) > 7500]
+    assert len(whole) >= 10
+    assert (whole.div(whole.sum(axis=1), axis=0) - wanted / wanted.sum()).abs().to_numpy().max() < 0.02
+
+
 def test_mix_takes_words_of_each_row_alone(spark):
     """Made-up prose: in one source an id comes twice with one text, and two rows have no id."""
     found = [" ".join(words(n, 9000 + n)) for n in (300, 200, 400, 100)]
