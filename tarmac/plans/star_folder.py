@@ -391,6 +391,14 @@ def last_flown_before_cancellation(spark: SparkSession, folder: str) -> DataFram
     return timetable.last_flown_before_cancellation(StarFolder(spark, folder).flights())
 
 
+def shortest_routes(spark: SparkSession, folder: str) -> DataFrame:
+    return network.shortest_routes(StarFolder(spark, folder).flights())
+
+
+def critical_airports(spark: SparkSession, folder: str) -> DataFrame:
+    return network.critical_airports(StarFolder(spark, folder).flights())
+
+
 def late_share_breaks(spark: SparkSession, folder: str) -> DataFrame:
     return trends.late_share_breaks(StarFolder(spark, folder).flights())
 

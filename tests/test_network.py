@@ -1,13 +1,15 @@
-"""Airport importance against the exact solution of its equations."""
+"""Airport importance against the exact solution of its equations, and paths against searching every way."""
 
 from __future__ import annotations
 
+import random
+
 import numpy as np
 import pytest
 
 from conftest import folder
 from tarmac.plans import star_folder
-from tarmac.plans.network import airport_importance
+from tarmac.plans.network import airport_importance, critical_airports, shortest_routes
 
 
 def exact(flights):
@@ -52,3 +54,53 @@ def test_whole_table(spark):
     path = folder("sf0.001")
     legs = star_folder.StarFolder(spark, path).flights().select("ORIGIN_AIRPORT", "DESTINATION_AIRPORT")
     check(star_folder.airport_importance(spark, path), exact([tuple(r) for r in legs.collect()]))
+
+
+def reached(links, start, gone=None):
+    found, open_ = {start}, [start]
+    while open_:
+        open_ = [b for a, b in links if a in open_ and b not in found and b != gone]
+        found.update(open_)
+    return found
+
+
+def critical(legs):
+    links = {x for a, b in legs if None not in (a, b) and a != b for x in ((a, b), (b, a))}
+    out = {}
+    for gone in {a for a, _ in links}:
+        left, sizes = reached(links, gone) - {gone}, []
+        while left:
+            part = reached(links, min(left), gone)
+            left, sizes = left - part, [*sizes, len(part)]
+        if len(sizes) > 1:
+            out[gone] = (len(sizes), sum(sizes) - max(sizes))
+    return out
+
+
+def test_airports_that_others_depend_on(spark):
+    """Made-up networks: a line, a ring with a tail, a star, two separate networks, and sparse random ones."""
+    rng = random.Random(7)
+    nets = [list(zip("abcde", "bcdef")), [*zip("abcd", "bcda"), ("f", "d"), ("f", "g")], [("x", y) for y in "abcd"]]
+    nets += [[(f"{rng.randrange(14):02}", f"{rng.randrange(14):02}") for _ in range(16)] for _ in range(3)]
+    # One table holds all of them as separate networks.
+    legs = [tuple(f"{i}{x}" for x in leg) for i, net in enumerate(nets) for leg in net] + [("z", None), ("z", "z")]
+    table = spark.createDataFrame(legs + legs[:5], "ORIGIN_AIRPORT string, DESTINATION_AIRPORT string")
+    assert {r["airport"]: (r["parts"], r["cut_off"]) for r in critical_airports(table).collect()} == critical(legs)
+    assert critical_airports(table.where("false")).count() == 0
+
+
+def test_critical_airports_of_the_whole_table(spark):
+    path = folder("sf0.001")
+    legs = {tuple(r) for r in star_folder.StarFolder(spark, path).flights().select(
+        "ORIGIN_AIRPORT", "DESTINATION_AIRPORT").distinct().collect()}
+    got = star_folder.critical_airports(spark, path).collect()
+    assert {r["airport"]: (r["parts"], r["cut_off"]) for r in got} == critical(legs)
+
+
+def test_journeys_stop_where_they_say(spark):
+    legs = [("A", "B", 5), ("A", "B", 4), ("B", "C", 4), ("A", "C", 9), ("C", "D", 1), ("D", "E", 1), ("A", "A", 1), ("C", None, 1)]
+    table = spark.createDataFrame(legs, "ORIGIN_AIRPORT string, DESTINATION_AIRPORT string, DISTANCE int")
+    got = {r["origin_airport"] + r["destination_airport"]: tuple(r)[2:] for r in shortest_routes(table).collect()}
+    assert got == {"AB": (4, 1, []), "BC": (4, 1, []), "CD": (1, 1, []), "DE": (1, 1, []), "AC": (8, 2, ["B"]),
+                   "BD": (5, 2, ["C"]), "CE": (2, 2, ["D"]), "AD": (9, 3, ["B", "C"]), "BE": (6, 3, ["C", "D"]),
+                   "AE": (11, 3, ["C", "D"])}
