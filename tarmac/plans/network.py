@@ -13,12 +13,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.sources.store import new_run_dir
 
 FOLLOW = 0.85
+STEPS = 6
 
 
 def _store(df: DataFrame, path: str) -> DataFrame:
@@ -125,36 +126,43 @@ def airport_importance(flights: DataFrame, precision: float = 1e-3) -> DataFrame
     Flights with an unknown end don't count.  Every importance lies within
     ``precision`` times its exact value: the last step's total change bounds
     how far all later steps could still move, and no airport has less than
-    ``1 - FOLLOW`` of an equal share.  Flights are counted per route first;
-    each step joins routes with airports and stores one row per airport.
+    ``1 - FOLLOW`` of an equal share.  Flights are counted per route first.
+    From then on there is one row per airport, which holds the shares of its
+    routes; ``STEPS`` steps run as one job before their result is stored.
     """
-    spark, root = flights.sparkSession, new_run_dir(flights.sparkSession, "airport_importance")
-
-    def stored(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{root}/{name}")
-        return spark.read.schema(df.schema).parquet(f"{root}/{name}")
-
-    routes = stored(flights.where("ORIGIN_AIRPORT IS NOT NULL AND DESTINATION_AIRPORT IS NOT NULL")
-                    .groupBy(F.col("ORIGIN_AIRPORT").alias("origin"), F.col("DESTINATION_AIRPORT").alias("destination"))
-                    .agg(F.count(F.lit(1)).alias("n")), "routes")
-    ends = (routes.select(F.col("origin").alias("airport"), F.col("n").alias("out"), F.lit(0).alias("in"))
-            .unionByName(routes.select(F.col("destination").alias("airport"), F.lit(0).alias("out"),
-                                       F.col("n").alias("in"))))
-    airports = stored(ends.groupBy("airport").agg(F.sum("out").alias("departures"), F.sum("in").alias("arrivals")),
-                      "airports")
+    root = new_run_dir(flights.sparkSession, "airport_importance")
+    routes = (flights.where("ORIGIN_AIRPORT IS NOT NULL AND DESTINATION_AIRPORT IS NOT NULL")
+              .groupBy(F.col("ORIGIN_AIRPORT").alias("origin"), F.col("DESTINATION_AIRPORT").alias("destination"))
+              .agg(F.count(F.lit(1)).alias("n")))
+    none = F.lit(0).cast("long")
+    ends = routes.select(F.explode(F.array(
+        F.struct(F.col("origin").alias("airport"), F.col("destination").alias("to"), F.col("n").alias("out"), none.alias("in")),
+        F.struct(F.col("destination").alias("airport"), F.lit(None).cast("string").alias("to"), none.alias("out"),
+                 F.col("n").alias("in")))).alias("end")).select("end.*")
+    left_to = F.collect_list(F.when(F.col("to").isNotNull(), F.struct("to", "out")))
+    airports = _store(ends.groupBy("airport").agg(F.struct(F.sum("out").alias("departures"), F.sum("in").alias("arrivals"),
+                                                           left_to.alias("routes")).alias("own")), f"{root}/airports")
     count = airports.count()
-    ranked = airports.withColumn("importance", F.lit(1.0) / count if count else F.lit(None).cast("double"))
-    step, change = 0, float(count > 0)
-    while change * FOLLOW / (1 - FOLLOW) > precision * (1 - FOLLOW) / max(count, 1):
-        followed = (routes.join(ranked.where("departures > 0"), F.col("origin") == F.col("airport"))
-                    .groupBy("destination")
-                    .agg(F.sum(F.col("importance") * F.col("n") / F.col("departures")).alias("followed")))
-        moved = stored(ranked.join(followed, F.col("airport") == F.col("destination"), "left")
-                       .select("airport", "departures", "arrivals", F.col("importance").alias("before"),
-                               (FOLLOW * F.coalesce("followed", F.lit(0.0))).alias("followed")), f"step-{step}")
+    importance = F.lit(1.0) / count if count else F.lit(None).cast("double")
+    ranked = airports.select("airport", "own", importance.alias("importance"), importance.alias("before"))
+
+    def step(ranked: DataFrame) -> DataFrame:
+        followed = F.transform("own.routes", lambda r: F.struct(
+            r["to"].alias("airport"), (FOLLOW * F.col("importance") * r["out"] / F.col("own.departures")).alias("followed")))
+        arriving = ranked.select("airport", "own", "importance", F.explode(F.concat(
+            followed, F.array(F.struct("airport", F.lit(0.0).alias("followed"))))).alias("flow"))
+        own = F.col("airport") == F.col("flow.airport")
+        moved = arriving.groupBy(F.col("flow.airport").alias("airport")).agg(
+            F.any_value(F.when(own, F.col("own")), F.lit(True)).alias("own"),
+            F.max(F.when(own, F.col("importance"))).alias("before"), F.sum("flow.followed").alias("followed"))
         # What follows no flight is dealt out evenly, so importance keeps its sum of 1.
-        rest = (1 - moved.agg(F.sum("followed")).first()[0]) / count
-        ranked = moved.withColumn("importance", F.col("followed") + rest)
+        rest = (1 - F.sum("followed").over(Window.partitionBy())) / count
+        return moved.select("airport", "own", (F.col("followed") + rest).alias("importance"), "before")
+
+    stored, change = 0, float(count > 0)
+    while change * FOLLOW / (1 - FOLLOW) > precision * (1 - FOLLOW) / max(count, 1):
+        for _ in range(STEPS):
+            ranked = step(ranked)
+        ranked, stored = _store(ranked, f"{root}/ranked-{stored}"), stored + 1
         change = ranked.agg(F.sum(F.abs(F.col("importance") - F.col("before")))).first()[0]
-        ranked, step = ranked.select(*airports.columns, "importance"), step + 1
-    return ranked
+    return ranked.select("airport", "own.departures", "own.arrivals", "importance")
