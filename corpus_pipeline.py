@@ -18,7 +18,10 @@ from tarmac.llm.storage import stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that a severity model, fitted to the labelled ones, finds toxic."""
+    """Drop documents that a severity model, fitted to the labelled ones, finds toxic.
+
+    Null and empty texts are not toxic and stay; repeated rows are judged alike.
+    """
     model = toxicity.train(docs, spark.read.parquet(f"{folder}/labels.parquet"))
     return toxicity.severities(docs, model).where("kept").select(docs.columns)
 
@@ -35,7 +38,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut passages that occurred before; a document with nothing left goes."""
+    """Cut passages that occurred before; a document with nothing left goes.
+
+    Null and empty texts have nothing to cut and stay; repeated rows keep their text.
+    """
     cut = (repeated_passages.without_repeats(docs, whole_characters=True)
            .where("n_removed = 0 or n_removed < n_bytes"))
     text = F.when(F.col("n_removed") > 0, F.col("kept").cast("string")).otherwise(F.col("text"))
@@ -43,12 +49,16 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Give every source its target share, using documents again or leaving some out."""
+    """Give every source its target share, using documents again or leaving some out.
+
+    Texts without words, null ones included, take no part.  Repeated rows are each a document of their own,
+    and rows without a source form a source.
+    """
     return source_schedule.mixed_documents(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Fill sequences of 2048 tokens with documents that are lexically close."""
+    """Fill sequences of 2048 tokens with documents that are lexically close; repeated rows are each packed."""
     return packing.packed(docs, tokenizer_path())
 
 
