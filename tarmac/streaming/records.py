@@ -33,7 +33,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tarmac.operators.lookups import Dimension, label_with_default
 from tarmac.operators.versions import LatestTable
 from tarmac.schema import FLIGHT_COLUMNS, FLIGHT_IDENTITY
-from tarmac.sources.landing import parse_deliveries
+from tarmac.sources.landing import Landing, parse_deliveries
 from tarmac.streaming.running import start_upsert
 from tarmac.sources.store import BatchLog
 
@@ -52,13 +52,13 @@ def start_csv_landing(lines: DataFrame, accepted_root: str, rejects_root: str, c
     rejects_log = BatchLog(spark, rejects_root)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        parsed = parse_deliveries(batch).parsed.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            landing = parse_deliveries(batch)
+            landing = Landing(parsed)
             accepted_log.append(landing.accepted(), batch_id)
             rejects_log.append(landing.rejects(), batch_id)
         finally:
-            batch.unpersist()
+            parsed.unpersist()
 
     w = lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _trigger(w, available_now, processing_time).start()
