@@ -25,6 +25,7 @@ version never replaces a newer one.
 
 from __future__ import annotations
 
+import random
 import time
 from dataclasses import dataclass
 from functools import reduce
@@ -106,7 +107,10 @@ class LatestTable:
             return False
         old = self.touched(batch)
         versions = batch if old is None else old.unionByName(batch)
-        number = time.time_ns()
+        # Later merges need greater numbers, also when this driver's clock is behind that of an earlier one.
+        # A random step keeps clear of the folder that a stopped merge may have left at the next number.
+        last = None if log is None else log.agg(F.max("merge")).first()[0]
+        number = max(time.time_ns(), (last or 0) + random.randint(1, 1 << 20))
         (latest_by_identity(versions, self.identity, self.order).hint("rebalance", *self.partition_by)
             .write.mode("errorifexists").partitionBy(*self.partition_by)
             .parquet(f"{self.current_path}/{MERGE}={number}"))

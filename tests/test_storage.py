@@ -201,6 +201,14 @@ def test_merge_keeps_stored_rows_of_a_null_period(spark, scratch_dir):
     assert sorted(r["id"] for r in table.read().collect()) == [1, 2, 3]
 
 
+def test_merge_counts_although_the_clock_went_back(spark, scratch_dir, monkeypatch):
+    table = LatestTable(spark, f"{scratch_dir}/n", identity=["id"], order="v", partition_by=["year"])
+    for batch_id, now in enumerate([9_000, 5_000, 5_000]):
+        monkeypatch.setattr("tarmac.operators.versions.time.time_ns", lambda now=now: now)
+        table.merge(spark.createDataFrame([(1, batch_id, 2015)], "id int, v int, year int"), batch_id)
+    assert rows(table.read()) == [(1, 2, 2015)]
+
+
 def test_merge_stopped_before_its_log_row_is_replayed_whole(spark, scratch_dir, monkeypatch):
     flights = StarFolder(spark, folder("odd")).flights()
     early, late = flights.where("YEAR = 2014"), flights.where("YEAR >= 2014")
