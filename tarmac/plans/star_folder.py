@@ -399,6 +399,10 @@ def critical_airports(spark: SparkSession, folder: str) -> DataFrame:
     return network.critical_airports(StarFolder(spark, folder).flights())
 
 
+def airline_delay_adjusted(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.airline_delay_adjusted(StarFolder(spark, folder).flights())
+
+
 def late_share_breaks(spark: SparkSession, folder: str) -> DataFrame:
     return trends.late_share_breaks(StarFolder(spark, folder).flights())
 

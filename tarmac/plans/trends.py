@@ -18,6 +18,7 @@ from tarmac.functions.expressions import (
     safe_ratio,
 )
 from tarmac.operators.change_points import share_periods
+from tarmac.operators.effects import adjusted_means
 from tarmac.operators.incremental import utc_day_number
 from tarmac.operators.lookups import Dimension, star_labels
 from tarmac.schema import ALL, FLIGHT_IDENTITY
@@ -135,6 +136,15 @@ def late_share_breaks(flights: DataFrame) -> DataFrame:
         "matching", safe_ratio("matching", "rows").alias("fraction"))
 
 
+def airline_delay_adjusted(flights: DataFrame) -> DataFrame:
+    """Mean arrival delay per airline code, plain and with the effects of its airports and months taken out."""
+    months = flights.select("AIRLINE", "ORIGIN_AIRPORT", "DESTINATION_AIRPORT", "ARRIVAL_DELAY",
+                            (F.col("YEAR") * 12 + F.col("MONTH")).alias("month"))
+    return (adjusted_means(months, "ARRIVAL_DELAY", "AIRLINE", ["ORIGIN_AIRPORT", "DESTINATION_AIRPORT", "month"])
+            .select(F.col("AIRLINE").alias("airline"), F.col("n").alias("flights"), F.col("mean").alias("mean_delay"),
+                    F.col("adjusted").alias("adjusted_delay")))
+
+
 FORECAST_COLUMNS = ["YEAR", "MONTH", "DAY", "AIRLINE", "FLIGHT_NUMBER", "ORIGIN_AIRPORT", "DESTINATION_AIRPORT",
                     "SCHEDULED_DEPARTURE", "DEPARTURE_DELAY", "ARRIVAL_DELAY"]
 
