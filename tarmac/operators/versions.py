@@ -21,6 +21,9 @@ folder that nobody reads, and its replay starts afresh.
 
 Merging is idempotent (a batch merged twice changes nothing) and an older
 version never replaces a newer one.
+
+``HistoryTable`` merges the same way but keeps every version, each with the time
+at which a newer one landed.  ``as_of`` picks the versions current at a moment.
 """
 
 from __future__ import annotations
@@ -32,7 +35,7 @@ from functools import reduce
 from operator import and_, or_
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -48,6 +51,17 @@ def latest_by_identity(df: DataFrame, identity: list[str], order: str) -> DataFr
         *identity, *[F.col(f"_best.{c}").alias(c) for c in [order] + rest]).select(*cols)
 
 
+def current_rows(versions: DataFrame, identity: list[str], order: str) -> DataFrame:
+    """The distinct rows with the greatest ``order`` of their identity; different rows that tie all stay."""
+    newest = F.max(order).over(Window.partitionBy(*identity))
+    return versions.distinct().withColumn("_newest", newest).where(F.col(order) == F.col("_newest")).drop("_newest")
+
+
+def as_of(history: DataFrame, moment: Column, order: str = "LOADED_AT", ended: str = "valid_to") -> DataFrame:
+    """The versions of a history that were current at ``moment``."""
+    return history.where((F.col(order) <= moment) & (F.col(ended).isNull() | (F.col(ended) > moment))).drop(ended)
+
+
 @dataclass
 class LatestTable:
     """A current table (one row per identity) maintained by partition-scoped merges."""
@@ -111,12 +125,21 @@ class LatestTable:
         # A random step keeps clear of the folder that a stopped merge may have left at the next number.
         last = None if log is None else log.agg(F.max("merge")).first()[0]
         number = max(time.time_ns(), (last or 0) + random.randint(1, 1 << 20))
-        (latest_by_identity(versions, self.identity, self.order).hint("rebalance", *self.partition_by)
+        (self.resolved(versions).hint("rebalance", *self.partition_by)
             .write.mode("errorifexists").partitionBy(*self.partition_by)
             .parquet(f"{self.current_path}/{MERGE}={number}"))
         self._commit(batch_id, number, batch.schema)
         return True
 
+    def resolved(self, versions: DataFrame) -> DataFrame:
+        """What the table keeps of all ``versions`` of some periods."""
+        return latest_by_identity(versions, self.identity, self.order)
+
+    def last_batch(self) -> int | None:
+        """The greatest batch id merged so far."""
+        log = self._log()
+        return None if log is None else log.agg(F.max("batch_id")).first()[0]
+
     def touched(self, batch: DataFrame) -> DataFrame | None:
         """The current rows in the periods ``batch`` touches (None before the first merge).
 
@@ -127,3 +150,16 @@ class LatestTable:
             return None
         periods = {tuple(r) for r in batch.select(*self.partition_by).distinct().collect()}
         return self.read(batch.schema, periods).select(*batch.columns)
+
+
+@dataclass
+class HistoryTable(LatestTable):
+    """Every distinct version of each identity; ``ended`` is when the next one landed, NULL for the newest."""
+
+    ended: str = "valid_to"
+
+    def resolved(self, versions: DataFrame) -> DataFrame:
+        # Newest first, so that what came before a row in this order landed later.
+        later = (Window.partitionBy(*self.identity).orderBy(-F.unix_micros(self.order))
+                 .rangeBetween(Window.unboundedPreceding, -1))
+        return versions.distinct().withColumn(self.ended, F.min(self.order).over(later))

@@ -13,8 +13,10 @@ from tarmac.functions.expressions import (
     reason_class_exact,
 )
 from tarmac.operators.lookups import Dimension, label_with_default
+from tarmac.operators.renamed_nodes import match_nodes
 from tarmac.operators.similar_codes import nearest_codes
 from tarmac.schema import DELIVERED_COLUMNS, FLIGHT_COLUMNS, FLIGHT_IDENTITY
+from tarmac.sources.store import cut_lineage
 
 
 def unmatched_codes(flights: DataFrame, airlines: Dimension, airports: Dimension) -> DataFrame:
@@ -54,6 +56,22 @@ def code_repairs(flights: DataFrame, airlines: Dimension, airports: Dimension) -
     return nearest_codes(used.join(listed, ["dimension", "code"], "left_anti"), listed, "dimension")
 
 
+def airport_code_recovery(flights: DataFrame) -> DataFrame:
+    """The usual airport code that each code made up of digits stands for, told by the distances flown.
+
+    ``flights`` counts the rows with the digit code at either end.  ``airport`` is NULL where the flights can't
+    tell.  Flights between a digit code and a usual one aren't needed and tell nothing here.
+    """
+    digits = r"\A[0-9]+\z"
+    routes = cut_lineage(flights.groupBy(F.col("ORIGIN_AIRPORT").alias("a"), F.col("DESTINATION_AIRPORT").alias("b"),
+                                         F.col("DISTANCE").alias("length")).agg(F.count("*").alias("n")))
+    unknown, known = F.col("a").rlike(digits) & F.col("b").rlike(digits), ~F.col("a").rlike(digits) & ~F.col("b").rlike(digits)
+    used = (routes.select(F.explode(F.array_distinct(F.array("a", "b"))).alias("code"), "n").where(F.col("code").rlike(digits))
+            .groupBy("code").agg(F.sum("n").alias("flights")))
+    found = match_nodes(routes.where(unknown), routes.where(known)).select(F.col("node").alias("code"), F.col("match").alias("airport"))
+    return used.join(found, "code", "left").select("code", "flights", "airport")
+
+
 def duplicate_dimension_keys(airlines: Dimension, airports: Dimension) -> DataFrame:
     """Codes listed more than once in either dimension, with the name dashboard labels use."""
     def dups(dim: Dimension, label: str) -> DataFrame:

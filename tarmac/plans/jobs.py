@@ -36,7 +36,7 @@ from tarmac.operators.lookups import Dimension
 from tarmac.plans import reports, views
 from tarmac.plans.profiles import DASHBOARD, WAREHOUSE, Profile
 from tarmac.schema import ALL, FLIGHT_COLUMNS
-from tarmac.sources.store import SESSION_CATALOG, VersionedTable, store_table
+from tarmac.sources.store import SESSION_CATALOG, VersionedTable, cut_lineage, store_table
 
 
 @contextmanager
@@ -158,22 +158,44 @@ def csv_reports_job(spark: SparkSession, flights: DataFrame, airlines: Dimension
     def store(item: tuple[str, DataFrame]) -> DataFrame:
         name, report = item
         store_table(spark, report, database, name, out_root, catalog=catalog)
-        return _measures(spark.table(f"{catalog}.{database}.{name}"), name)
+        return measures(spark.table(f"{catalog}.{database}.{name}"), name)
 
     with counted_once(flights, DASHBOARD) as counts, ThreadPoolExecutor(max_workers=6) as pool:
         built = reports.six_reports(counts, airlines, airports, DASHBOARD)
         return reduce(DataFrame.unionByName, list(pool.map(store, built.items())))
 
 
-def _measures(report: DataFrame, name: str) -> DataFrame:
+SUBJECTS = {"airline": "string", "airport": "string", "year": "int", "month": "int"}
+
+
+def measures(report: DataFrame, name: str, value_type: str = "double") -> DataFrame:
     """One row per row and measure of a report, under columns that all reports share."""
-    subjects = {"airline": "string", "airport": "string", "year": "int", "month": "int"}
-    values = [c for c in report.columns if c not in subjects]
+    values = [c for c in report.columns if c not in SUBJECTS]
     wide = report.select(F.lit(name).alias("report"),
                          *[(F.col(c) if c in report.columns else F.lit(None)).cast(t).alias(c)
-                           for c, t in subjects.items()],
-                         *[F.col(c).cast("double").alias(c) for c in values])
-    return wide.unpivot(["report", *subjects], values, "measure", "value")
+                           for c, t in SUBJECTS.items()],
+                         *[F.col(c).cast(value_type).alias(c) for c in values])
+    return wide.unpivot(["report", *SUBJECTS], values, "measure", "value")
+
+
+def report_reconciliation(flights: DataFrame, airlines: Dimension, airports: Dimension) -> DataFrame:
+    """Every figure on which the dashboard and warehouse reports of the same name disagree.
+
+    Rows of a report with the same labels are added up first, measure by measure.  A figure that one side
+    lacks, or has only as NULL, is NULL there, which differs from 0.  Fractions are left out, as they follow
+    from the counts.
+    """
+    sides = []
+    for profile in (DASHBOARD, WAREHOUSE):
+        # Stored, as six reports read them; this also fails on an unusual reason, whatever is read later.
+        counts = cut_lineage(reports.route_months(flights, profile))
+        for name, report in reports.six_reports(counts, airlines, airports, profile).items():
+            figures = measures(report.drop("delay_fraction"), name, "bigint")
+            sides.append(figures.select("report", *SUBJECTS, "measure", *[
+                (F.col("value") if profile is p else F.lit(None).cast("bigint")).alias(p.name) for p in (DASHBOARD, WAREHOUSE)]))
+    return (reduce(DataFrame.unionByName, sides).groupBy("report", *SUBJECTS, "measure")
+            .agg(F.sum(DASHBOARD.name).alias(DASHBOARD.name), F.sum(WAREHOUSE.name).alias(WAREHOUSE.name))
+            .where(~F.col(DASHBOARD.name).eqNullSafe(F.col(WAREHOUSE.name))))
 
 
 WAREHOUSE_TABLES = {

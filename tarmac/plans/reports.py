@@ -12,7 +12,7 @@ identical in both profiles.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions.expressions import (
@@ -156,8 +156,11 @@ def unique_routes(flights: DataFrame, airlines: Dimension,
 
 # All six reports from one scan.
 
-def route_months(flights: DataFrame, profile: Profile = DASHBOARD) -> DataFrame:
-    """Everything that the six reports count, per month, airline and route: one scan serves them all."""
+def route_months(flights: DataFrame, profile: Profile = DASHBOARD, *further: Column) -> DataFrame:
+    """Everything that the six reports count, per month, airline and route: one scan serves them all.
+
+    ``further`` are more aggregates to take along.
+    """
     reason = F.col("CANCELLATION_REASON")
     if profile.exact_reasons:
         cancelled = [F.count_if(reason == F.lit(code)).alias(name) for code, name in REASON_CLASSES.items()]
@@ -167,7 +170,7 @@ def route_months(flights: DataFrame, profile: Profile = DASHBOARD) -> DataFrame:
     return flights.groupBy("YEAR", "MONTH", "AIRLINE", "ORIGIN_AIRPORT", "DESTINATION_AIRPORT").agg(
         F.count(F.lit(1)).alias("flights"), F.count_if(profile.late_rule()).alias("delayed"),
         F.count_if(non_empty(reason)).alias("cancelled"), *cancelled,
-        *[F.sum(c).alias(out) for c, out in CAUSE_OUTPUT.items()])
+        *[F.sum(c).alias(out) for c, out in CAUSE_OUTPUT.items()], *further)
 
 
 def six_reports(counts: DataFrame, airlines: Dimension, airports: Dimension,

@@ -20,13 +20,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType, TimestampType
 
 from tarmac.operators.distinct_history import distinct_in_any_period, store_monthly_values
-from tarmac.operators.incremental import DailyCountsTable
+from tarmac.operators.incremental import DailyCountsTable, landing_batches
 from tarmac.operators.lookups import Dimension
-from tarmac.plans import audits, completeness, jobs, network, reports, timetable, trends, views
+from tarmac.operators.versions import HistoryTable
+from tarmac.plans import audits, completeness, jobs, network, nightly, reports, timetable, trends, views
 from tarmac.plans.profiles import DASHBOARD, WAREHOUSE
-from tarmac.schema import ALL, FLIGHT_COLUMNS
+from tarmac.schema import ALL, FLIGHT_COLUMNS, FLIGHT_IDENTITY
 from tarmac.sources import csv as csv_io
 from tarmac.sources.landing import Landing, parse_deliveries
 from tarmac.sources.store import BatchLog, new_run_dir, register_external
@@ -379,6 +381,10 @@ def code_repairs(spark: SparkSession, folder: str) -> DataFrame:
     return audits.code_repairs(s.flights(), s.airlines(), s.airports())
 
 
+def airport_code_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.airport_code_recovery(StarFolder(spark, folder).flights())
+
+
 def departure_congestion(spark: SparkSession, folder: str) -> DataFrame:
     return timetable.departure_congestion(StarFolder(spark, folder).flights())
 
@@ -437,6 +443,19 @@ def flights_latest_version(spark: SparkSession, folder: str) -> DataFrame:
     return table.read(flights.schema).select(*FLIGHT_COLUMNS)
 
 
+def flights_history(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Every version of every flight, from its LOADED_AT until ``valid_to``, when a newer one landed.
+
+    ``store`` is the folder of an earlier run, to which only what landed since is merged.
+    """
+    flights = StarFolder(spark, folder).flights()
+    table = HistoryTable(spark, store or new_run_dir(spark, "flights_history"), identity=FLIGHT_IDENTITY,
+                         order="LOADED_AT", partition_by=["YEAR", "MONTH"])
+    for end, batch in landing_batches(flights, "LOADED_AT", table.last_batch()):
+        table.merge(batch, end)
+    return table.read(StructType([*flights.schema, StructField("valid_to", TimestampType())])).select(*FLIGHT_COLUMNS, "valid_to")
+
+
 def monthly_flights_merge(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Add the landing days not yet counted to a stored monthly count table.
 
@@ -472,6 +491,21 @@ def dashboard_job(spark: SparkSession, folder: str) -> DataFrame:
                               subject_choices=subject)
 
 
+def report_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    s = StarFolder(spark, folder)
+    return jobs.report_reconciliation(s.flights(), s.airlines(), s.airports())
+
+
+def nightly_reports_job(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """The warehouse reports over each flight's newest version, kept up to date batch by batch.
+
+    ``store`` is the folder of an earlier run to go on with; without it, fresh tables are made.
+    """
+    s = StarFolder(spark, folder)
+    return nightly.nightly_reports_job(spark, s.flights(), s.airlines(), s.airports(),
+                                       store or new_run_dir(spark, "nightly_reports"))
+
+
 def csv_reports_job(spark: SparkSession, folder: str) -> DataFrame:
     """The dashboard reports from CSV deliveries: land them, compute and store the reports, list every figure.
 
