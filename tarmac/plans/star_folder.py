@@ -435,11 +435,15 @@ def flights_partitioned_write(spark: SparkSession, folder: str, store: str | Non
     return jobs.partition_row_counts(spark, path)
 
 
-def flights_latest_version(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge all landed flights into a current table: the newest version of each flight."""
+def flights_latest_version(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Merge landed flights batch by batch into a current table: the newest version of each flight.
+
+    ``store`` is the folder of an earlier run, to which only what landed since is merged.
+    """
     flights = StarFolder(spark, folder).flights()
-    table = records.latest_table(spark, new_run_dir(spark, "flights_latest"))
-    table.merge(flights, 0)
+    table = records.latest_table(spark, store or new_run_dir(spark, "flights_latest"))
+    for end, batch in landing_batches(flights, "LOADED_AT", table.last_batch()):
+        table.merge(batch, end)
     return table.read(flights.schema).select(*FLIGHT_COLUMNS)
 
 
@@ -457,7 +461,7 @@ def flights_history(spark: SparkSession, folder: str, store: str | None = None)
 
 
 def monthly_flights_merge(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
-    """Add the landing days not yet counted to a stored monthly count table.
+    """Add the landing days not yet counted to a stored monthly count table, the newest ones day by day.
 
     ``store`` is the folder of an earlier run to go on with; without it, a fresh table is made.
     """
@@ -465,9 +469,9 @@ def monthly_flights_merge(spark: SparkSession, folder: str, store: str | None =
     table = DailyCountsTable(spark, store or new_run_dir(spark, "monthly_merge"),
                              keys=["year", "month", "airline", "origin_airport"],
                              landed_at="LOADED_AT")
-    table.add_days(flights.select(F.col("YEAR").alias("year"), F.col("MONTH").alias("month"),
-                                  F.col("AIRLINE").alias("airline"),
-                                  F.col("ORIGIN_AIRPORT").alias("origin_airport"), "LOADED_AT"))
+    landed = flights.select(F.col("YEAR").alias("year"), F.col("MONTH").alias("month"), F.col("AIRLINE").alias("airline"),
+                            F.col("ORIGIN_AIRPORT").alias("origin_airport"), "LOADED_AT")
+    table.add_newest_singly(landed)
     out = table.read()
     if out is None:
         return spark.createDataFrame([], "year int, month int, airline string, "

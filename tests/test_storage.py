@@ -233,6 +233,20 @@ def test_merged_counts_resume_from_a_given_folder(spark, scratch_dir):
     assert first == rows(star_folder.monthly_flights_merge(spark, folder("sf0.001"), f"{scratch_dir}/m"))
 
 
+def test_newest_days_are_stored_one_by_one(spark, scratch_dir):
+    def landed(*times):
+        return spark.createDataFrame([("k", t) for t in times], "key string, at string").select("key", F.to_timestamp("at").alias("at"))
+
+    table = DailyCountsTable(spark, f"{scratch_dir}/d", keys=["key"], landed_at="at")
+    times = [f"2020-01-{day:02} 08:00:00" for day in (1, 2, 2, 5, 7, 8)]
+    table.add_newest_singly(landed(*times))
+    notes = [r["note"] for r in spark.read.parquet(f"{scratch_dir}/d/_versions").orderBy("version").collect()]
+    first = (datetime(2020, 1, 1) - datetime(1970, 1, 1)).days
+    assert notes == [str(first + day) for day in (4, 6, 6)]  # the 8th stays open, after the 7th
+    table.add_newest_singly(landed(*times, "2020-01-08 09:00:00"))
+    assert rows(table.read()) == [("k", 7)]
+
+
 def test_unknown_cancellation_reason_fails_even_a_count(spark, tmp_path):
     s = StarFolder(spark, folder("sf0.001"))
     bad = s.flights().withColumn("CANCELLATION_REASON", F.lit("E"))  # made up for the test
