@@ -83,6 +83,29 @@ def test_near_duplicates(docs, texts):
     assert group[21] == group[22] == 20
 
 
+def test_different_documents_leave_a_crowded_band(spark):
+    """Made-up bands: 20,000 documents share one of them, 9,000 others are near copies that share all."""
+    bands = spark.range(29_000).select(F.explode(F.sequence(F.lit(0), F.lit(31))).alias("band"), F.col("id")).select(
+        F.when((F.col("id") >= 20_000) | (F.col("band") == 0), F.col("band") * 2 + (F.col("id") >= 20_000).cast("int"))
+        .otherwise(F.xxhash64("band", F.floor(F.col("id") / 2))).alias("group"), "id")
+    left, sizes = near_duplicates._groups_with_sizes(bands)
+    assert {tuple(r) for r in sizes.where("members > 2").collect()} == {(2 * b + 1, 9_000) for b in range(32)}
+    assert sizes.where("members = 2").count() == 31 * 10_000  # each document still meets its neighbour
+    assert left.count() == bands.count() - 20_000
+
+
+def test_crowded_bands_lose_no_near_duplicates(spark, monkeypatch):
+    """Made-up prose: half of every text is common to all, and each text has a near copy."""
+    monkeypatch.setattr(near_duplicates, "CROWD", 20)
+    common, rows = words(150, 3), []
+    for i in range(150):
+        own = words(150, 4000 + i)
+        rows += [(i, " ".join(common + own)), (1000 + i, " ".join([*common, "changed", *own]))]
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    got = {r["doc_id"]: r["component_id"] for r in near_duplicates.near_duplicates(table).collect()}
+    assert got == {i: i % 1000 for i, _ in rows}
+
+
 @pytest.mark.parametrize("most_together", [2, 50_000])
 def test_repeated_passages(docs, texts, most_together):
     seen, expected = set(), {}
