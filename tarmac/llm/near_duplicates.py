@@ -13,8 +13,9 @@ to document, and whatever has been reached is not compared again: a group gives
 at most one link per member, which is all that its components need.
 
 Different documents can share a band by the million, when they have a common
-passage.  They leave it, as any near copy of theirs meets them in their other
-bands.  Only documents with many crowded bands, which have many near copies, stay.
+passage.  Such a crowded band gives way to groups of documents that agree on one
+of their rarest hashes.  Each document is in so many of these groups that any two
+with enough equal hashes for the threshold still meet.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.llm.components import components
@@ -37,7 +38,7 @@ BANDS, ROWS = 32, 4
 BATCH_HASHES = 16
 BLOCK_ROWS = 1024
 BROADCAST_ROWS = 1_000_000
-CROWD, CROWDS_TO_LEAVE = 8 * BLOCK_ROWS, 6
+CROWD = 8 * BLOCK_ROWS
 
 
 @lru_cache(maxsize=1)
@@ -132,7 +133,7 @@ def _sketches(docs: DataFrame, size: int) -> DataFrame:
     return docs.mapInArrow(sketch, f"id {kind}, n long, print binary, signature binary")
 
 
-def _bands(sketches: DataFrame) -> DataFrame:
+def _bands(sketches: DataFrame, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
     """(group, id) for every band of every signature; documents that agree on a band share its group."""
     kind = sketches.schema["id"].dataType.simpleString()
 
@@ -141,23 +142,37 @@ def _bands(sketches: DataFrame) -> DataFrame:
             if not len(batch):
                 continue
             matrix = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint32).astype(np.uint64)
-            matrix = matrix.reshape(len(batch), BANDS, ROWS)
-            buckets = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), (len(batch), BANDS)).copy()
-            for row in range(ROWS):
+            matrix = matrix.reshape(len(batch), bands, rows)
+            buckets = np.broadcast_to(np.arange(1, bands + 1, dtype=np.uint64), (len(batch), bands)).copy()
+            for row in range(rows):
                 buckets = mix(buckets ^ (matrix[:, :, row] << np.uint64(8)))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(buckets.ravel().view(np.int64)),
-                 batch.column(0).take(pa.array(np.repeat(np.arange(len(batch)), BANDS)))],
+                 batch.column(0).take(pa.array(np.repeat(np.arange(len(batch)), bands)))],
                 names=["group", "id"])
 
     return sketches.select("id", "signature").mapInArrow(split, f"group long, id {kind}")
 
 
-def _groups_with_sizes(bands: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The bands' rows that are to be compared, and the number of ``members`` of each group of two or more.
+def _rarest(signatures: DataFrame, least: int) -> DataFrame:
+    """(group, id) for the rarest hashes of each signature; any two with ``least`` equal hashes share a group.
 
-    Groups of over ``CROWD`` members are crowded.  A document in at most ``CROWDS_TO_LEAVE`` of them leaves
-    them, and keeps 26 bands or more.
+    All hashes have one order, those of few documents first.  Of ``least`` hashes that two signatures have in
+    common, the first has at least ``least - 1`` others behind it in both, so only the hashes up to there count.
+    """
+    hashes = stored(_bands(signatures, BANDS * ROWS, 1), "near-hashes")
+    common = stored(hashes.groupBy("group").agg(F.count("*").alias("members")).where(F.col("members") > BLOCK_ROWS),
+                    "near-common-hashes")
+    place = F.row_number().over(Window.partitionBy("id").orderBy(F.coalesce("members", F.lit(0)), "group"))
+    return (hashes.join(common, "group", "left").withColumn("place", place)
+            .where(F.col("place") <= BANDS * ROWS - least + 1).select("group", "id"))
+
+
+def _groups_with_sizes(bands: DataFrame, signatures: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
+    """The groups' rows that are to be compared, and the number of ``members`` of each group of two or more.
+
+    Bands of over ``CROWD`` members are crowded.  Their documents meet in groups by their rarest hashes instead,
+    where two with ``least`` equal hashes never miss each other.
     """
     def sizes(rows: DataFrame) -> DataFrame:
         return stored(rows.groupBy("group").agg(F.count("*").alias("members")).where("members > 1"), "near-buckets")
@@ -166,11 +181,10 @@ def _groups_with_sizes(bands: DataFrame) -> tuple[DataFrame, DataFrame]:
     crowded = buckets.where(F.col("members") > CROWD).select("group")
     if crowded.isEmpty():
         return bands, buckets
-    inside = stored(bands.join(crowded, "group"), "near-crowds")
-    staying = inside.groupBy("id").agg(F.count("*").alias("crowds")).where(F.col("crowds") > CROWDS_TO_LEAVE).select("id")
-    kept = stored(inside.join(staying, "id").select("group", "id"), "near-staying")
-    return (bands.join(crowded, "group", "left_anti").unionByName(kept),
-            buckets.where(F.col("members") <= CROWD).unionByName(sizes(kept)))
+    inside = stored(bands.join(crowded, "group").select("id").distinct(), "near-crowds")
+    regrouped = stored(_rarest(signatures.join(inside, "id"), least), "near-regrouped")
+    return (bands.join(crowded, "group", "left_anti").unionByName(regrouped),
+            buckets.where(F.col("members") <= CROWD).unionByName(sizes(regrouped)))
 
 
 def _short(signatures: DataFrame) -> DataFrame:
@@ -319,8 +333,8 @@ def near_duplicates(docs: DataFrame, percent: int = 75, shingle_words: int = SHI
     Null and empty texts have no shingles and are linked with nothing.  Rows with a null id are left
     out.  Rows of one id must hold one text and are each returned.  An empty table gives an empty result.
 
-    At a similarity of 75%, 32 bands of 4 hashes miss a pair about 5 times in a million, the 26 bands left to
-    a document out of crowded ones 5 times in 100,000, and ``miss`` bounds what pruning may add.
+    At a similarity of 75%, 32 bands of 4 hashes miss a pair about 5 times in a million, and ``miss`` bounds
+    what pruning may add.
     """
     docs = docs.where(F.col(id_column).isNotNull()).select(F.col(id_column).alias("id"),
                                                            F.col(text_column).alias("text"))
@@ -331,7 +345,9 @@ def near_duplicates(docs: DataFrame, percent: int = 75, shingle_words: int = SHI
                      .agg(F.min(F.struct("id", "signature")).alias("first"))
                      .select("print", "n", "first.id", "first.signature"), "near-classes")
     bands = stored(_bands(classes), "near-bands")
-    bands, buckets = _groups_with_sizes(bands)
+    # Whole hashes hardly ever agree by accident.
+    least = _least_matches(percent / 100, miss, BANDS * ROWS, 0)[-1][1]
+    bands, buckets = _groups_with_sizes(bands, classes, least)
     members = bands.join(buckets.select("group"), "group").join(_short(classes), "id")
     candidates = components(_linked(members, buckets, plausible(steps)))
 

@@ -83,15 +83,34 @@ def test_near_duplicates(docs, texts):
     assert group[21] == group[22] == 20
 
 
+def signatures(spark, matrix):
+    return spark.createDataFrame([(i, bytearray(row.tobytes())) for i, row in enumerate(matrix)], "id long, signature binary")
+
+
 def test_different_documents_leave_a_crowded_band(spark):
-    """Made-up bands: 20,000 documents share one of them, 9,000 others are near copies that share all."""
-    bands = spark.range(29_000).select(F.explode(F.sequence(F.lit(0), F.lit(31))).alias("band"), F.col("id")).select(
-        F.when((F.col("id") >= 20_000) | (F.col("band") == 0), F.col("band") * 2 + (F.col("id") >= 20_000).cast("int"))
-        .otherwise(F.xxhash64("band", F.floor(F.col("id") / 2))).alias("group"), "id")
-    left, sizes = near_duplicates._groups_with_sizes(bands)
-    assert {tuple(r) for r in sizes.where("members > 2").collect()} == {(2 * b + 1, 9_000) for b in range(32)}
-    assert sizes.where("members = 2").count() == 31 * 10_000  # each document still meets its neighbour
-    assert left.count() == bands.count() - 20_000
+    """Made-up signatures: 20,000 documents share one band, pairs of them all; 9,000 others are near copies that share all."""
+    matrix = np.arange(9, 1_280_009, dtype=np.uint32).reshape(10_000, 128).repeat(2, axis=0)
+    matrix[:, :4] = 7
+    classes = signatures(spark, np.concatenate([matrix, np.full((9_000, 128), 8, np.uint32)]))
+    bands = near_duplicates._bands(classes)
+    left, sizes = near_duplicates._groups_with_sizes(bands, classes, 78)
+    assert [r["members"] for r in sizes.where("members > 2").collect()] == [9_000] * 51
+    assert sizes.where("members = 2").count() == (31 + 51) * 10_000  # each document still meets its neighbour
+    assert left.count() == 31 * 20_000 + 51 * 29_000
+
+
+def test_documents_that_share_only_a_crowded_band_still_meet(spark, monkeypatch):
+    """Made-up signatures: all share one band, and pairs agree in most hashes but in no other whole band."""
+    monkeypatch.setattr(near_duplicates, "CROWD", 20)
+    monkeypatch.setattr(near_duplicates, "BLOCK_ROWS", 20)
+    rng = np.random.default_rng(2)
+    matrix = rng.integers(0, 1 << 32, (50, 128), np.uint32).repeat(2, axis=0)
+    matrix[:, ::4] = rng.integers(0, 1 << 32, (100, 32), np.uint32)
+    matrix[:, :4] = 7
+    classes = signatures(spark, matrix)
+    left, sizes = near_duplicates._groups_with_sizes(near_duplicates._bands(classes), classes, 78)
+    groups = left.join(sizes, "group").groupBy("group").agg(F.collect_set("id").alias("ids")).collect()
+    assert {tuple(sorted(g["ids"])) for g in groups} == {(i, i + 1) for i in range(0, 100, 2)}
 
 
 def test_crowded_bands_lose_no_near_duplicates(spark, monkeypatch):
