@@ -147,14 +147,15 @@ def airport_importance(flights: DataFrame, precision: float = 1e-3) -> DataFrame
     ranked = airports.select("airport", "own", importance.alias("importance"), importance.alias("before"))
 
     def step(ranked: DataFrame) -> DataFrame:
+        # Only what an airport hands on to itself carries its routes, so they are never copied per route.
+        nothing = F.lit(None).cast(ranked.schema["own"].dataType).alias("own"), F.lit(None).cast("double").alias("before")
         followed = F.transform("own.routes", lambda r: F.struct(
-            r["to"].alias("airport"), (FOLLOW * F.col("importance") * r["out"] / F.col("own.departures")).alias("followed")))
-        arriving = ranked.select("airport", "own", "importance", F.explode(F.concat(
-            followed, F.array(F.struct("airport", F.lit(0.0).alias("followed"))))).alias("flow"))
-        own = F.col("airport") == F.col("flow.airport")
-        moved = arriving.groupBy(F.col("flow.airport").alias("airport")).agg(
-            F.any_value(F.when(own, F.col("own")), F.lit(True)).alias("own"),
-            F.max(F.when(own, F.col("importance"))).alias("before"), F.sum("flow.followed").alias("followed"))
+            r["to"].alias("airport"), (FOLLOW * F.col("importance") * r["out"] / F.col("own.departures")).alias("followed"),
+            *nothing))
+        kept = F.struct("airport", F.lit(0.0).alias("followed"), "own", F.col("importance").alias("before"))
+        moved = (ranked.select(F.explode(F.concat(followed, F.array(kept))).alias("flow")).select("flow.*")
+                 .groupBy("airport").agg(F.any_value("own", F.lit(True)).alias("own"), F.max("before").alias("before"),
+                                         F.sum("followed").alias("followed")))
         # What follows no flight is dealt out evenly, so importance keeps its sum of 1.
         rest = (1 - F.sum("followed").over(Window.partitionBy())) / count
         return moved.select("airport", "own", (F.col("followed") + rest).alias("importance"), "before")

@@ -6,7 +6,7 @@ import pytest
 
 from conftest import folder
 from tarmac.operators.versions import latest_by_identity
-from tarmac.plans import reports, star_folder, star_operators
+from tarmac.plans import network, reports, star_folder, star_operators
 from tarmac.plans.profiles import WAREHOUSE
 from tarmac.plans.star_folder import StarFolder
 from tarmac.schema import FLIGHT_IDENTITY
@@ -87,6 +87,14 @@ def test_newest_version_reduction_combines_before_the_shuffle(spark):
     assert "partial_max" in plan and "Window" not in plan
 
 
+def test_importance_copies_no_routes_per_route(spark, monkeypatch):
+    stored, store = [], network._store
+    monkeypatch.setattr(network, "_store", lambda df, path: (stored.append(plan_text(df)), store(df, path))[1])
+    star_folder.airport_importance(spark, folder("sf0.001"))
+    steps = [line for plan in stored[1:] for line in plan.splitlines() if "Generate explode" in line]
+    assert steps and not any("], false, [flow" in line for line in steps)
+
+
 @pytest.mark.parametrize("bound,expected", [(100, "BroadcastHashJoin"), (5, "SortMergeJoin")])
 def test_explicit_broadcast_bound(spark, bound, expected):
     s = StarFolder(spark, folder("sf0.01"))
