@@ -7,6 +7,10 @@ so the choice is deterministic.  It is an aggregate, not a window, so Spark
 combines versions on each partition before the shuffle and one identity
 with very many copies never lands whole in one task.
 
+A stored table's merges deal out their rows first, by period and share of the
+identities.  All versions of a record then lie in one task that also writes
+them: a merge moves each row once, and no task sorts more than such shares.
+
 ``LatestTable`` merges batches into a stored current table partitioned by
 period columns.  Only the partitions a batch touches are read, and each is
 written once:
@@ -39,7 +43,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-MERGE = "merge_number"
+MERGE, SHARE = "merge_number", "share_of_period"
+SHARES = 64
 
 
 def latest_by_identity(df: DataFrame, identity: list[str], order: str) -> DataFrame:
@@ -125,15 +130,17 @@ class LatestTable:
         # A random step keeps clear of the folder that a stopped merge may have left at the next number.
         last = None if log is None else log.agg(F.max("merge")).first()[0]
         number = max(time.time_ns(), (last or 0) + random.randint(1, 1 << 20))
-        (self.resolved(versions).hint("rebalance", *self.partition_by)
+        share = F.pmod(F.xxhash64(*self.identity), F.lit(SHARES))
+        dealt = versions.withColumn(SHARE, share).repartition(*self.partition_by, SHARE)
+        (self.resolved(dealt, [*self.identity, SHARE]).drop(SHARE)
             .write.mode("errorifexists").partitionBy(*self.partition_by)
             .parquet(f"{self.current_path}/{MERGE}={number}"))
         self._commit(batch_id, number, batch.schema)
         return True
 
-    def resolved(self, versions: DataFrame) -> DataFrame:
+    def resolved(self, versions: DataFrame, identity: list[str]) -> DataFrame:
         """What the table keeps of all ``versions`` of some periods."""
-        return latest_by_identity(versions, self.identity, self.order)
+        return latest_by_identity(versions, identity, self.order)
 
     def last_batch(self) -> int | None:
         """The greatest batch id merged so far."""
@@ -158,8 +165,8 @@ class HistoryTable(LatestTable):
 
     ended: str = "valid_to"
 
-    def resolved(self, versions: DataFrame) -> DataFrame:
+    def resolved(self, versions: DataFrame, identity: list[str]) -> DataFrame:
         # Newest first, so that what came before a row in this order landed later.
-        later = (Window.partitionBy(*self.identity).orderBy(-F.unix_micros(self.order))
+        later = (Window.partitionBy(*identity).orderBy(-F.unix_micros(self.order))
                  .rangeBetween(Window.unboundedPreceding, -1))
         return versions.distinct().withColumn(self.ended, F.min(self.order).over(later))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import folder
-from tarmac.operators.versions import latest_by_identity
+from tarmac.operators.versions import HistoryTable, latest_by_identity
 from tarmac.plans import network, reports, star_folder, star_operators
 from tarmac.plans.profiles import WAREHOUSE
 from tarmac.plans.star_folder import StarFolder
@@ -95,6 +95,23 @@ def test_importance_copies_no_routes_per_route(spark, monkeypatch):
     assert steps and not any("], false, [flow" in line for line in steps)
 
 
+def merge_plans(monkeypatch, table, run) -> list[str]:
+    plans, resolved = [], table.resolved
+
+    def noted(self, *args):
+        plans.append(plan_text(out := resolved(self, *args)))
+        return out
+
+    monkeypatch.setattr(table, "resolved", noted)
+    run()
+    return plans
+
+
+def test_a_history_merge_moves_each_row_once(spark, monkeypatch):
+    plans = merge_plans(monkeypatch, HistoryTable, lambda: star_folder.flights_history(spark, folder("sf0.001")))
+    assert plans and all(plan.count("Exchange") == 1 for plan in plans)
+
+
 @pytest.mark.parametrize("bound,expected", [(100, "BroadcastHashJoin"), (5, "SortMergeJoin")])
 def test_explicit_broadcast_bound(spark, bound, expected):
     s = StarFolder(spark, folder("sf0.01"))
