@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import folder
-from tarmac.operators.versions import HistoryTable, latest_by_identity
+from tarmac.operators.versions import HistoryTable, LatestTable, latest_by_identity
 from tarmac.plans import network, reports, star_folder, star_operators
 from tarmac.plans.profiles import WAREHOUSE
 from tarmac.plans.star_folder import StarFolder
@@ -112,6 +112,11 @@ def test_a_history_merge_moves_each_row_once(spark, monkeypatch):
     assert plans and all(plan.count("Exchange") == 1 for plan in plans)
 
 
+def test_a_merge_sorts_no_whole_file(spark, monkeypatch):
+    plans = merge_plans(monkeypatch, LatestTable, lambda: star_folder.flights_latest_version(spark, folder("sf0.001")))
+    assert plans and all("Sort" in plan and "Sort" not in plan.split("Exchange")[-1] for plan in plans)
+
+
 @pytest.mark.parametrize("bound,expected", [(100, "BroadcastHashJoin"), (5, "SortMergeJoin")])
 def test_explicit_broadcast_bound(spark, bound, expected):
     s = StarFolder(spark, folder("sf0.01"))
