@@ -28,10 +28,12 @@ def departure_congestion(flights: DataFrame, minutes: int = 30) -> DataFrame:
 
     A flight is one identity, however many rows it has.  Flights are counted per airport and minute, and these
     counts are summed up within each day and the minutes just before and after it.  So even the busiest airport
-    gives a window of at most a day's minutes, and its flights are never paired with each other.
+    gives a window of at most a day's minutes, and its flights are never paired with each other.  Flights are
+    dealt out by airport and minute once, before repeats are dropped, so a task holds no more than its share.
     """
     clock = F.floor(F.col("SCHEDULED_DEPARTURE") / 100).cast("int") * 60 + F.col("SCHEDULED_DEPARTURE") % 100
-    due = flights.select(*FLIGHT_IDENTITY).distinct().withColumn("minute", flight_day() * DAY_MINUTES + clock)
+    due = (flights.select(*FLIGHT_IDENTITY, (flight_day() * DAY_MINUTES + clock).alias("minute"))
+           .repartition("ORIGIN_AIRPORT", "minute").distinct())
     counts = due.groupBy("ORIGIN_AIRPORT", "minute").agg(F.count("*").alias("n"))
     day = F.floor(F.col("minute") / DAY_MINUTES)
     days = F.array_distinct(F.array(*[F.floor((F.col("minute") + m) / DAY_MINUTES) for m in (-minutes, 0, minutes)]))

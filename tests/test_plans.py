@@ -117,6 +117,11 @@ def test_a_merge_sorts_no_whole_file(spark, monkeypatch):
     assert plans and all("Sort" in plan and "Sort" not in plan.split("Exchange")[-1] for plan in plans)
 
 
+def test_departure_congestion_drops_repeats_in_shares_of_the_flights(spark):
+    for branch in plan_text(star_folder.departure_congestion(spark, folder("sf0.01"))).split("Scan parquet")[:-1]:
+        assert "Aggregate" not in branch.split("Exchange")[-1]
+
+
 @pytest.mark.parametrize("bound,expected", [(100, "BroadcastHashJoin"), (5, "SortMergeJoin")])
 def test_explicit_broadcast_bound(spark, bound, expected):
     s = StarFolder(spark, folder("sf0.01"))
