@@ -37,7 +37,8 @@ from tarmac.llm.words import Texts, mix, texts_of
 
 GRAM = 32
 SLICE = 1 << 22
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
+TEXT_BYTES = 1 << 19
 MOST_TOGETHER = 50_000
 
 
@@ -84,7 +85,7 @@ def _anchor_keys(docs: DataFrame, length: int) -> DataFrame:
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for texts in texts_of(batch.column(1)):
+            for texts in texts_of(batch.column(1), TEXT_BYTES):
                 keys, doc, _, _ = anchors(texts, length)
                 order = np.lexsort((keys, doc))
                 keys, doc = keys[order], doc[order]
@@ -154,7 +155,7 @@ def _stretches(docs: DataFrame, length: int) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for texts in texts_of(batch.column(1)):
+            for texts in texts_of(batch.column(1), TEXT_BYTES):
                 keys, doc, first, last = anchors(texts, length)
                 begin = np.searchsorted(doc, np.arange(len(texts) + 1))
                 rows: list[tuple] = []
