@@ -168,6 +168,18 @@ def test_repeated_rows_keep_their_text(spark):
     assert sorted((r["doc_id"], r["text"]) for r in left) == [(1, text), (2, f"{later} ")]
 
 
+def test_one_of_each_group_stays_when_bands_are_crowded(spark, monkeypatch):
+    """Made-up prose: half of every text is common to all, and each text has a near copy."""
+    monkeypatch.setattr(near_duplicates, "CROWD", 20)
+    common, rows = words(150, 3), []
+    for i in range(60):
+        own = words(150, 9000 + i)
+        rows += [(i, " ".join(common + own)), (1000 + i, " ".join([*common, "changed", *own]))]
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    left = corpus_pipeline.drop_near_duplicates(spark, table, "").collect()
+    assert sorted(r["doc_id"] for r in left) == list(range(60))
+
+
 def test_documents_without_an_id_stay(spark):
     """Made-up prose: row 2 is a copy of row 1, and two rows have no id."""
     text, other = " ".join(words(60, 8003)), " ".join(words(60, 8004))
