@@ -10,6 +10,7 @@ with very many copies never lands whole in one task.
 A stored table's merges deal out their rows first, by period and share of the
 identities.  All versions of a record then lie in one task that also writes
 them: a merge moves each row once, and no task sorts more than such shares.
+Large merges have more tasks and shares, so a task's memory doesn't grow with them.
 
 ``LatestTable`` merges batches into a stored current table partitioned by
 period columns.  Only the partitions a batch touches are read, and each is
@@ -32,6 +33,7 @@ at which a newer one landed.  ``as_of`` picks the versions current at a moment.
 
 from __future__ import annotations
 
+import math
 import random
 import time
 from dataclasses import dataclass
@@ -45,6 +47,7 @@ from pyspark.sql.types import StructType
 
 MERGE, SHARE = "merge_number", "share_of_period"
 SHARES = 64
+TASK_ROWS = 500_000
 
 
 def latest_by_identity(df: DataFrame, identity: list[str], order: str) -> DataFrame:
@@ -130,14 +133,22 @@ class LatestTable:
         # A random step keeps clear of the folder that a stopped merge may have left at the next number.
         last = None if log is None else log.agg(F.max("merge")).first()[0]
         number = max(time.time_ns(), (last or 0) + random.randint(1, 1 << 20))
-        share = F.pmod(F.xxhash64(*self.identity), F.lit(SHARES))
-        dealt = versions.withColumn(SHARE, share).repartition(*self.partition_by, SHARE)
-        (self.resolved(dealt, [*self.identity, SHARE]).drop(SHARE)
+        (self.resolved(self._dealt(versions), [*self.identity, SHARE]).drop(SHARE)
             .write.mode("errorifexists").partitionBy(*self.partition_by)
             .parquet(f"{self.current_path}/{MERGE}={number}"))
         self._commit(batch_id, number, batch.schema)
         return True
 
+    def _dealt(self, versions: DataFrame) -> DataFrame:
+        """The rows dealt out by period and share of the identities, about ``TASK_ROWS`` to a task at most."""
+        tasks = math.ceil(versions.count() / TASK_ROWS)
+        # A share is never split, so very large merges cut their periods into more of them.
+        share = F.pmod(F.xxhash64(*self.identity), F.lit(max(SHARES, tasks // 8)))
+        usual = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        # Without a number, Spark may join small partitions.
+        number = [tasks] if tasks > usual else []
+        return versions.withColumn(SHARE, share).repartition(*number, *self.partition_by, SHARE)
+
     def resolved(self, versions: DataFrame, identity: list[str]) -> DataFrame:
         """What the table keeps of all ``versions`` of some periods."""
         return latest_by_identity(versions, identity, self.order)

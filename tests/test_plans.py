@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from conftest import folder
+from tarmac.operators import versions
 from tarmac.operators.versions import HistoryTable, LatestTable, latest_by_identity
 from tarmac.plans import network, reports, star_folder, star_operators
 from tarmac.plans.profiles import WAREHOUSE
@@ -117,6 +120,20 @@ def test_a_merge_sorts_no_whole_file(spark, monkeypatch):
     assert plans and all("Sort" in plan and "Sort" not in plan.split("Exchange")[-1] for plan in plans)
 
 
+def test_a_large_merge_has_more_tasks(spark, monkeypatch):
+    def run():
+        got.append(star_folder.flights_latest_version(spark, folder("sf0.001")).count())
+
+    got: list[int] = []
+    few = merge_plans(monkeypatch, LatestTable, run)
+    monkeypatch.setattr(versions, "TASK_ROWS", 100)
+    many = merge_plans(monkeypatch, LatestTable, run)
+    rows = spark.read.parquet(f"{folder('sf0.001')}/flights.parquet").count()
+    tasks = [max(int(n) for n in re.findall(r"share_of_period#\d+L, (\d+)\)", plan)) for plan in (few[0], many[0])]
+    assert tasks[0] == 8 and tasks[1] > 0.9 * rows / 100
+    assert got[0] == got[1]
+
+
 def test_departure_congestion_drops_repeats_in_shares_of_the_flights(spark):
     for branch in plan_text(star_folder.departure_congestion(spark, folder("sf0.01"))).split("Scan parquet")[:-1]:
         assert "Aggregate" not in branch.split("Exchange")[-1]
