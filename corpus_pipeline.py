@@ -9,14 +9,33 @@ executors only repeats the step it was in.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm import near_duplicates, packing, repeated_passages, source_schedule, toxicity
 from tarmac.llm.queries import tokenizer_path
-from tarmac.llm.storage import stored
+from tarmac.llm.storage import limit_batches, stored
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def in_small_batches(stage: Stage) -> Stage:
+    """``stage`` in a session whose Python tasks take texts in small batches.
+
+    The session keeps that setting, since a stage's result is computed after it has returned.
+    """
+    @wraps(stage)
+    def limited(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+        limit_batches(spark)
+        return stage(spark, docs, folder)
+
+    return limited
 
 
+@in_small_batches
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that a severity model, fitted to the labelled ones, finds toxic.
 
@@ -26,6 +45,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return toxicity.severities(docs, model).where("kept").select(docs.columns)
 
 
+@in_small_batches
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near duplicates, and one of several equal rows.
 
@@ -37,6 +57,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     return docs.join(found, "doc_id", "left_anti").unionByName(once)
 
 
+@in_small_batches
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages that occurred before; a document with nothing left goes.
 
@@ -48,6 +69,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return cut.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
+@in_small_batches
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Give every source its target share, using documents again or leaving some out.
 
@@ -57,6 +79,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return source_schedule.mixed_documents(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
+@in_small_batches
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Fill sequences of 2048 tokens with documents that are lexically close; repeated rows are each packed."""
     return packing.packed(docs, tokenizer_path())

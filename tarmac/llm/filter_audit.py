@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.llm.storage import stored
-from tarmac.llm.words import Texts, mix, per_document, texts_of
+from tarmac.llm.words import Texts, per_document, texts_of
 
 FILTERS = "ABCDE"
 ORDERS = ["".join(order) for order in permutations(FILTERS)]
@@ -54,8 +54,7 @@ def unpacked(packed: int) -> tuple[np.ndarray, int]:
 def failed_alone(texts: Texts) -> np.ndarray:
     """The mask of the filters A to D that each text fails; these look at nothing but the text."""
     words = np.diff(texts.word_offsets)
-    salt = mix(np.arange(1, len(texts) + 1, dtype=np.uint64))  # keeps equal words of different texts apart
-    _, first = np.unique(texts.word_hashes + salt[texts.document_of_word], return_index=True)
+    _, first = np.unique(texts.word_hashes + texts.salts[texts.document_of_word], return_index=True)
     distinct = np.bincount(texts.document_of_word[first], minlength=len(texts))
     capitals, points = (per_document(x, texts.offsets) for x in (_CAPITALS[texts.data], texts.code_points()))
     failed = [words < 200, 100 * distinct < 50 * words, 100 * capitals > 2 * points,

@@ -225,8 +225,9 @@ def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_re
     uses = (pieces.groupBy("row", "lap")
             .agg(F.min("start").alias("start"), F.max(F.col("start") + F.col("length")).alias("end"),
                  F.min("slot").alias("slot")))
-    used = rows.join(uses, "row").sortWithinPartitions("slot").select(F.col("own").alias("row"), F.col(f"own.{text_column}").alias("text"),
-                                         "start", "end")
+    used = rows.join(uses, "row").sortWithinPartitions("slot").select(
+        F.col("own").dropFields(f"`{text_column}`").alias("row"), F.col(f"own.{text_column}").alias("text"),
+        "start", "end")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

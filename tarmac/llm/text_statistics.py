@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.words import Texts, mix, per_document, texts_of
+from tarmac.llm.words import Texts, per_document, texts_of
 
 COUNTS = [
     "n_chars", "n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words",
@@ -56,7 +56,7 @@ def statistics(texts: Texts) -> dict[str, np.ndarray]:
     upper[1:] |= (data[:-1] == 0xC3) & (data[1:] >= 0x80) & (data[1:] <= 0x9E)
     out["n_upper"] = per_document(upper, offsets)
 
-    salt = mix(np.arange(1, n + 1, dtype=np.uint64))  # keeps equal words of different documents apart
+    salt = texts.salts
     distinct, top = np.zeros(n, np.int64), np.zeros(n, np.int64)
     if len(doc):
         order, begin = _runs(texts.word_hashes + salt[doc])

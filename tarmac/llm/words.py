@@ -15,7 +15,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 19
 _BASE = 0x9E3779B97F4A7C15
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, 9, 10, 11, 12, 13]] = True
@@ -110,6 +110,15 @@ class Texts:
     def document_of_word(self) -> np.ndarray:
         return np.repeat(np.arange(len(self)), np.diff(self.word_offsets))
 
+    @cached_property
+    def salts(self) -> np.ndarray:
+        """A number for each document which, added to hashes, keeps equal words of different documents apart.
+
+        They come from the largest numbers, since a one-byte word's hash is the mix of a small one: salts from
+        small numbers would let a word and its document change places with another pair.
+        """
+        return mix(~np.arange(len(self), dtype=np.uint64))
+
     def windows(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """Hashes of all ``size``-word windows, and the number of each one's first word."""
         words = self.word_hashes

@@ -6,9 +6,11 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -25,7 +27,8 @@ from tarmac.llm import (
     toxicity,
 )
 from tarmac.llm.suffix_array import Strings
-from tarmac.llm.text_statistics import with_statistics
+from tarmac.llm.text_statistics import statistics, with_statistics
+from tarmac.llm.words import texts_of
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -274,6 +277,41 @@ def test_mix_takes_words_of_each_row_alone(spark):
     assert sorted(r["text"] for r in used) == sorted(r["whole"] for r in used) == sorted(r[1] for r in rows)
 
 
+def test_stages_hand_python_tasks_small_batches(spark):
+    """Made-up prose, 12 MB in one partition."""
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    text = " ".join(words(1000, 7))
+    table = spark.range(2000, numPartitions=1).select(F.col("id").alias("doc_id"), F.lit(text).alias("text"), F.lit("a").alias("source"))
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([len(batch)]), pa.array([batch.nbytes])], names=["rows", "bytes"])
+
+    used = corpus_pipeline.mix_sources(spark, table, "")
+    assert used.count() == 2000
+    found = table.mapInArrow(sizes, "rows long, bytes long").toPandas()
+    assert found["rows"].sum() == 2000
+    assert found["bytes"].max() < 5 << 20
+
+
+def test_one_letter_words_of_many_texts_are_told_apart():
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    column = pa.array([" ".join(letters)] * 200 + ["\n".join(letters)] * 200)
+    found = [statistics(texts) for texts in texts_of(column)]
+    assert [n for s in found for n in s["n_distinct_words"]] == [26] * 400
+    assert [n for s in found for n in s["n_top_word"]] == [1] * 400
+
+
+def test_features_of_many_texts_take_little_memory():
+    column = pa.array([" ".join(words(1000, n)) for n in range(20)] * 50)
+    tracemalloc.start()
+    for texts in texts_of(column):
+        toxicity.slots(texts)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 64 << 20
+
+
 def test_targets_reshare_what_is_over():
     assert [float(t) for t in source_schedule.targets([10, 100, 90])] == [30.0, pytest.approx(340 / 3), pytest.approx(170 / 3)]
 
